@@ -55,7 +55,8 @@ def complete_rows(df: DataFrame, columns=COMPLETE_COLUMNS) -> DataFrame:
 def trailing_period(df: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
     """Rows on or after the symbol's greatest date minus ``days`` calendar days."""
     last = F.max("date").over(symbol_partition())
-    return df.where(F.col("date") >= F.date_sub(last, days))
+    return (df.withColumn("_keep", F.col("date") >= F.date_sub(last, days))
+            .where(F.col("_keep")).drop("_keep"))
 
 
 def time_split(df: DataFrame, valid_days: int = VALID_DAYS) -> DataFrame:

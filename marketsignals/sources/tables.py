@@ -43,7 +43,6 @@ EXACT_CSV_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "nullValue": "\\N",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -52,6 +51,15 @@ EXACT_CSV_OPTIONS = {
 }
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through the Hadoop file system the session uses
+    (local disk, HDFS or an object store alike)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 class VersionedTable:
     """One table under ``root/name``."""
 
@@ -62,6 +70,8 @@ class VersionedTable:
         self.log_path = f"{self.path}/_commits"
 
     def commits(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.log_path):
+            return None
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(self.log_path)
         except AnalysisException:
