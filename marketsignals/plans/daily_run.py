@@ -72,7 +72,8 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_RUN_D
 
     model_path = f"{root}/models/{st.tag}"
     if not st.done("model"):
-        ensemble = model_jobs.fit_ensemble(features, params)
+        # the session keeps one fitted ensemble per data folder and run date
+        ensemble = model_jobs.ensemble_for(spark, data_dir, as_of, params)
         model_jobs.save_ensemble(ensemble, model_path)
         st.table("model").write(spark.createDataFrame([(model_path,)], "path string"), tag=st.tag)
     ensemble = model_jobs.load_ensemble(model_path)
