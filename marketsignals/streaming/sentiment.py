@@ -1,7 +1,7 @@
 """Keep the daily sentiment table current while news responses stream in.
 
 Each micro-batch parses its responses, appends their articles to an article log
-partitioned by UTC day, and recomputes the sentiment rows of the days it
+partitioned by UTC month, and recomputes the sentiment rows of the days it
 touched from that log (de-duplicated with the batch survivor rule), upserting
 them into the sentiment table as a new version. A day is recomputed from all of
 its articles, so a repeat arriving in a later batch counts once.
@@ -29,12 +29,20 @@ SENTIMENT_TABLE = "stream_sentiment"
 
 def _batch_articles(batch: DataFrame) -> DataFrame:
     arts = news_src.land_news(batch, keep_fetched_at=True)
-    return arts.withColumn("day", F.to_date("published_at"))
+    day = F.to_date("published_at")
+    return arts.withColumns({"day": day, "month": F.trunc(day, "month")})
 
 
 def _recompute(article_log: DataFrame, days: DataFrame) -> DataFrame:
-    touched = article_log.join(F.broadcast(days), "day", "left_semi")
-    return sent.sentiment_table(sent.dedupe_articles(touched.drop("day")))
+    """Sentiment rows of ``days`` from every logged article of those days.
+
+    ``days`` holds at most one row per calendar day, so it is broadcast; joining
+    on the partition column ``month`` as well lets the scan skip every month
+    the batch did not touch.
+    """
+    keys = days.select("day", F.trunc("day", "month").alias("month"))
+    touched = article_log.join(F.broadcast(keys), ["month", "day"], "left_semi")
+    return sent.sentiment_table(sent.dedupe_articles(touched.drop("day", "month")))
 
 
 def _upsert_days(sentiment: VersionedTable, fresh: DataFrame, days: DataFrame, tag: str) -> None:
@@ -66,10 +74,13 @@ class SentimentStream:
         tag = f"batch-{batch_id}"
         if self.sentiment.latest_commit(tag) is not None:
             return
-        articles = _batch_articles(batch.drop("day")).persist()
+        articles = _batch_articles(batch.drop("day", "month")).persist()
         try:
             newest_before = self._watermark()
-            articles.write.mode("append").partitionBy("day").parquet(self.article_log)
+            # one file per month and write task: the rebalance hint groups a month's
+            # rows into few tasks and splits a month too large for one
+            (articles.hint("rebalance", "month").write.mode("append")
+             .partitionBy("month").parquet(self.article_log))
             if newest_before is None:
                 on_time = articles
                 late = articles.limit(0)
