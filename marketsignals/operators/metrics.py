@@ -152,13 +152,17 @@ def histogram(values: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 
 def strategy_health(ledger: DataFrame, return_pct: float = HEALTH_RETURN_PCT,
-                    drawdown_floor: float = HEALTH_DRAWDOWN_FLOOR) -> DataFrame:
+                    drawdown_floor: float = HEALTH_DRAWDOWN_FLOOR, extra=()) -> DataFrame:
     """Period return in percent from the last equity, maximum drawdown of the
-    equity column and 'robust' or 'mixed'."""
+    equity column and 'robust' or 'mixed'.
+
+    ``extra`` aggregates over the same per-symbol grouping are computed in the
+    same pass, so a report that needs more statistics reads the ledger once.
+    """
     peak = F.max("equity").over(running())
     dd = ledger.withColumn("_dd", (F.col("equity") - peak) / peak)
     stats = dd.groupBy("symbol").agg(
         ((F.max_by("equity", "date") - 1.0) * 100.0).alias("period_return_pct"),
-        F.min("_dd").alias("max_drawdown"))
+        F.min("_dd").alias("max_drawdown"), *extra)
     robust = (F.col("period_return_pct") > return_pct) & (F.col("max_drawdown") > drawdown_floor)
     return stats.withColumn("health", F.when(robust, F.lit("robust")).otherwise(F.lit("mixed")))

@@ -75,10 +75,9 @@ def summary_of(log: DataFrame, ledger: DataFrame, portfolio_value: float = 100.0
     report = last.select(*KEY, "prob_up_5d", "vol_20", "position",
                          *sig.report_labels(last, portfolio_value))
     t = F.col("turnover")
-    turnover = ledger.groupBy("symbol").agg(
-        F.avg(t).alias("turnover_mean"), F.median(t).alias("turnover_median"), F.max(t).alias("turnover_max"))
-    health = met.strategy_health(ledger)
-    return (report.join(turnover, "symbol", "left").join(health, "symbol", "left")
+    health = met.strategy_health(ledger, extra=(
+        F.avg(t).alias("turnover_mean"), F.median(t).alias("turnover_median"), F.max(t).alias("turnover_max")))
+    return (report.join(health, "symbol", "left")
             .select(*KEY, "prob_up_5d", "vol_20", "position", "conviction", "vol_class", "action",
                     "ticket_side", "ticket_amount", "turnover_mean", "turnover_median", "turnover_max",
                     "period_return_pct", "max_drawdown", "health"))

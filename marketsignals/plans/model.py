@@ -48,9 +48,14 @@ def matrix(features: DataFrame, inputs: list[str] = MODEL_INPUTS) -> DataFrame:
 
 def fit_ensemble(features: DataFrame, params: mdl.BoostingParams = mdl.BoostingParams(),
                  inputs: list[str] = MODEL_INPUTS) -> mdl.CalibratedEnsemble:
-    """Fit on the training rows only."""
+    """Fit on the training rows only.
+
+    The training rows are checkpointed first: fold assignment reads them twice
+    (per-day counts, then the rows themselves), and the feature plan beneath
+    them should run once.
+    """
     checkpoint_dir(features.sparkSession)
-    train = matrix(features, inputs).where(F.col("split") == "train")
+    train = matrix(features, inputs).where(F.col("split") == "train").checkpoint()
     return mdl.fit_calibrated(train, params, inputs)
 
 
@@ -141,10 +146,16 @@ def evaluate(scored: DataFrame, split: DataFrame) -> DataFrame:
 
 
 def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the calibrated model and report hold-out accuracy and AUC per symbol."""
+    """Fit the calibrated model and report hold-out accuracy and AUC per symbol.
+
+    The counts, the accuracy and the AUC are three aggregations of the same
+    matrix; it is checkpointed once (its size is bounded by the trailing period)
+    so the feature plan beneath it runs once rather than three times.
+    """
     feats = Inputs(spark, data_dir).features()
     ens = ensemble_for(spark, data_dir)
-    m = matrix(feats)
+    checkpoint_dir(spark)
+    m = matrix(feats).checkpoint()
     scored = mdl.score(ens, m.where(F.col("split") == "valid"))
     return evaluate(scored, m)
 
