@@ -161,12 +161,16 @@ def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_from(ens: mdl.CalibratedEnsemble, features: DataFrame) -> DataFrame:
-    """Score each symbol's latest feature row and size its position."""
+    """Score each symbol's latest feature row and size its position.
+
+    The row keeps its sizing inputs beside the model inputs, so scoring and
+    sizing are projections of the same row and need no join back.
+    """
     last = latest_row(features)
-    scored = mdl.score(ens, mdl.training_matrix(last, MODEL_INPUTS).select("symbol", "date", "features"))
-    rows = last.select(*KEY, "vol_20", *sig.REGIME_INPUTS).join(
-        scored.select(*KEY, F.col("prob_up").alias("prob_up_5d")), KEY)
-    return sig.sized(rows).select(*KEY, "prob_up_5d", "vol_20", "position")
+    rows = last.select(*KEY, "vol_20", *sig.REGIME_INPUTS,
+                       F.array(*[F.col(c).cast("double") for c in MODEL_INPUTS]).alias("features"))
+    scored = mdl.score(ens, rows, out="prob_up_5d").drop("features")
+    return sig.sized(scored).select(*KEY, "prob_up_5d", "vol_20", "position")
 
 
 def latest_signal(spark: SparkSession, data_dir: str) -> DataFrame:
