@@ -235,3 +235,33 @@ def test_upsert_replaces_and_is_idempotent(spark):
     rows = sorted((r["date"], r["prob_up_5d"]) for r in twice.collect())
     assert rows == [(D0, 0.1), (D0 + dt.timedelta(1), 0.9), (D0 + dt.timedelta(2), 0.3)]
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def _pairwise_auc(scores, labels):
+    pos = [s for s, y in zip(scores, labels) if y == 1]
+    neg = [s for s, y in zip(scores, labels) if y == 0]
+    if not pos or not neg:
+        return None
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    return wins / (len(pos) * len(neg))
+
+
+def test_auc_matches_pairwise_count_with_ties(spark):
+    import random
+    rng = random.Random(5)
+    rows = []
+    for sym in ("A", "B", "C", "D"):
+        n = rng.randint(1, 40)
+        # coarse scores give many ties; symbol D has a single class
+        for _ in range(n):
+            rows.append((sym, rng.choice([0.1, 0.25, 0.5, 0.75, 0.9]), 1 if sym == "D" else rng.randint(0, 1)))
+    df = spark.createDataFrame(rows, "symbol string, prob_up_5d double, label int")
+    got = {r["symbol"]: r["auc"] for r in met.roc_auc(df).collect()}
+    for sym in ("A", "B", "C", "D"):
+        scores = [s for k, s, _ in rows if k == sym]
+        labels = [y for k, _, y in rows if k == sym]
+        want = _pairwise_auc(scores, labels)
+        if want is None:
+            assert got.get(sym) is None
+        else:
+            assert got[sym] == pytest.approx(want, rel=1e-12)
