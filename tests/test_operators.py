@@ -265,3 +265,23 @@ def test_auc_matches_pairwise_count_with_ties(spark):
             assert got.get(sym) is None
         else:
             assert got[sym] == pytest.approx(want, rel=1e-12)
+
+
+def test_quartiles_and_bins_match_numpy(spark):
+    import numpy as np
+    rng = np.random.default_rng(9)
+    data = {("A", "x"): rng.normal(size=37), ("A", "y"): rng.exponential(size=8),
+            ("B", "x"): rng.uniform(-1, 1, size=101)}
+    rows = [(s, c, float(v)) for (s, c), vs in data.items() for v in vs]
+    rows.append(("B", "x", None))
+    vals = spark.createDataFrame(rows, "symbol string, column_name string, value double")
+    desc = {(r["symbol"], r["column_name"]): r for r in met.describe(vals).collect()}
+    hist = met.histogram(vals, bins=7).collect()
+    for key, vs in data.items():
+        r = desc[key]
+        assert r["count"] == len(vs)
+        assert r["std"] == pytest.approx(np.std(vs, ddof=1), rel=1e-9)
+        assert [r["q25"], r["q50"], r["q75"]] == pytest.approx(list(np.percentile(vs, [25, 50, 75])), rel=1e-9)
+        got = [h["count"] for h in sorted((h for h in hist if (h["symbol"], h["column_name"]) == key),
+                                          key=lambda h: h["bin"])]
+        assert got == np.histogram(vs, bins=7)[0].tolist()
