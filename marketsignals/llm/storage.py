@@ -1,0 +1,27 @@
+"""Intermediate results in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from marketsignals.session import checkpoint_dir
+
+#: Deletes a query's shuffle files when that query ends.
+TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it from the shared checkpoint folder from then on.
+
+    Later failures need not repeat the work before it, whichever executors are
+    lost. The shuffle files behind it are deleted at once: large inputs would
+    otherwise keep those of every step on disk.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(TIDY, "false")
+    spark.conf.set(TIDY, "true")
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(TIDY, before)
