@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,9 @@ from marketsignals.llm.storage import settled
 from marketsignals.llm.windows import (anchors, byte_codes, segments, stretch_hashes, word_bounds, word_codes)
 
 #: ``head`` is null where a task already knows the stretch to be repeated; such rows
-#: hold merged stretches, the others the starts of their first and last window.
-RANKED = "head long, tail long, id long, key long, start long, stop long, copies long"
+#: hold merged stretches, the others the starts of their first and last window. ``spot`` packs the start (31 bits), the
+#: length (31) and whether the task has seen a copy (1): few columns keep shuffled rows small.
+RANKED = "head long, tail long, id long, key long, spot long"
 
 #: Texts are taken up in chunks of about so many bytes, to bound a task's memory.
 CHUNK_BYTES = 8_000_000
@@ -75,8 +78,9 @@ class Repeats:
         known = self.merged(rows[:, alike]) if alike.any() else rows[:, :0]
         both = np.concatenate([kept, known], axis=1)
         settled_rows = np.arange(both.shape[1]) >= kept.shape[1]
-        columns = [pa.array(x, mask=settled_rows if i < 2 else None) for i, x in enumerate(both)]
-        return pa.RecordBatch.from_arrays(columns, names=["head", "tail", "id", "key", "start", "stop", "copies"])
+        both[4] = both[4] << 32 | (both[5] - both[4]) << 1 | (both[6] > 1)
+        columns = [pa.array(x, mask=settled_rows if i < 2 else None) for i, x in enumerate(both[:5])]
+        return pa.RecordBatch.from_arrays(columns, names=["head", "tail", "id", "key", "spot"])
 
     def runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """First round: the runs of all windows of (id, key, text) rows."""
@@ -126,48 +130,53 @@ def _table(head, tail, id_, key, start, stop, copies) -> np.ndarray:
 
 def _sorted(rows: DataFrame, how: Repeats) -> DataFrame:
     """Compare ranked rows over the corpus: which are repeated, and which need a closer look."""
-    place = F.coalesce("head", F.xxhash64("key", "start"))
-    order = W.partitionBy(place).orderBy("tail", "id", "key", "start")
+    place = F.coalesce("head", F.xxhash64("id", "key", "spot"))
+    order = W.partitionBy(place).orderBy("tail", "id", "key", "spot")
     whole = order.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
 
     def like(neighbour) -> Column:
-        other = [neighbour(c).over(order) for c in ("tail", "key", "start")]
-        return F.coalesce((other[0] == F.col("tail")) & ((other[1] != F.col("key")) | (other[2] != F.col("start"))), F.lit(False))
+        """Whether the next row has the same ranks and another place in the corpus."""
+        elsewhere = [neighbour(c).over(order) != F.col(c) for c in ("id", "key", "spot")]
+        return F.coalesce((neighbour("tail").over(order) == F.col("tail")) & reduce(or_, elsewhere), F.lit(False))
 
     before = like(F.lag)
-    repeated = before if how.keep_first else before | like(F.lead) | (F.col("copies") > 1)
+    twice = F.col("spot").bitwiseAND(F.lit(1)) == 1
+    repeated = before if how.keep_first else before | like(F.lead) | twice
+    start = F.shiftright("spot", 32)
+    length = F.shiftright(F.col("spot").bitwiseAND(F.lit(0xFFFFFFFF)), 1)
     return rows.select("*", before.alias("_before"), (F.col("head").isNull() | repeated).alias("repeated"),
                        (F.first("tail").over(whole) != F.last("tail").over(whole)).alias("_mixed")) \
-        .select("id", "key", "start", (F.col("stop") + F.when(F.col("head").isNull(), 0).otherwise(how.window)).alias("stop"),
-                "repeated",
+        .select("id", "key", start.alias("start"), (start + length + F.when(F.col("head").isNull(), 0).otherwise(how.window)).alias("stop"), "repeated",
                 # One run of each kind stands for all in the second round.
                 (F.col("head").isNotNull() & F.col("_mixed") & ~F.col("_before")).alias("open"))
 
 
-def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, key, text): the key tells texts apart where an id is null or repeated."""
+def identity(id_col: str, text_col: str) -> tuple[Column, Column, Column]:
+    """The id, key and text by which a document is known here. Null ids become distinct ones behind all
+    others; the short key tells texts with the same id apart. Small numbers keep shuffled rows small."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    id_ = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
-    return docs.select(id_.alias("id"), F.xxhash64(id_, text).alias("key"), text.alias("text"))
+    checksum = F.xxhash64(text)
+    id_ = F.coalesce(F.col(id_col).cast("long"), F.shiftrightunsigned(checksum, 2).bitwiseOR(F.lit(1 << 62)))
+    return id_, checksum.bitwiseAND(F.lit(0xFFFF)), text
 
 
 def repeated_stretches(docs: DataFrame, how: Repeats, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(key, stretches): for each text of ``docs`` with repeated windows, the stretches
+    """(id, key, stretches), see :func:`identity`: for each text of ``docs`` with repeated windows, the stretches
     that they cover, as unordered and possibly overlapping (start, stop) pairs.
 
     Texts shorter than a window, empty ones and nulls have none. Null ids come last in order.
     Rows equal in id and text count as one document. Other columns are not looked at.
     """
-    texts = keyed(docs, id_col, text_col)
+    texts = docs.select(*(c.alias(name) for c, name in zip(identity(id_col, text_col), ("id", "key", "text"))))
     pair = F.struct("start", "stop")
     run = F.struct("start", (F.col("stop") - how.window).alias("stop"), F.when(F.col("repeated"), 2).otherwise(1).cast("long").alias("copies"))
     rough = settled(
         _sorted(texts.mapInArrow(how.runs, RANKED), how).where("repeated or open").groupBy("id", "key")
         .agg(F.collect_list(F.when(F.col("repeated"), pair)).alias("stretches"), F.collect_list(F.when(F.col("open"), run)).alias("open")))
-    unsure = texts.join(rough.where(F.size("open") > 0).select("key", "open"), "key").select("id", "key", "text", "open")
+    unsure = texts.join(rough.where(F.size("open") > 0).select("id", "key", "open"), ["id", "key"]).select("id", "key", "text", "open")
     fine = _sorted(unsure.mapInArrow(how.single_windows, RANKED), how).where("repeated") \
-        .groupBy("key").agg(F.collect_list(pair).alias("stretches"))
-    return settled(rough.select("key", "stretches").union(fine).groupBy("key").agg(F.flatten(F.collect_list("stretches")).alias("stretches")))
+        .groupBy("id", "key").agg(F.collect_list(pair).alias("stretches"))
+    return settled(rough.select("id", "key", "stretches").union(fine).groupBy("id", "key").agg(F.flatten(F.collect_list("stretches")).alias("stretches")))
 
 
 CUT = "kept binary, n_symbols long, n_removed long, n_spans long"
@@ -185,15 +194,14 @@ def cut_repeats(docs: DataFrame, how: Repeats, id_col: str = "doc_id", text_col:
         return pd.DataFrame([_without(t.encode(), a, b, how.unit) for t, a, b in zip(texts, starts, stops)],
                             columns=["kept", "n_symbols", "n_removed", "n_spans"])
 
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    id_ = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
+    id_, key, text = identity(id_col, text_col)
     ends = F.col("_found.stretches.start"), F.col("_found.stretches.stop")
     none = F.array().cast("array<long>")
-    found = found.select(F.col("key").alias("_found_key"), F.struct("stretches").alias("_found"))
-    return docs.withColumn("_text_key", F.xxhash64(id_, text)) \
-        .join(found, F.col("_text_key") == F.col("_found_key"), "left") \
+    found = found.select(F.struct("id", "key").alias("_found_in"), F.struct("stretches").alias("_found"))
+    return docs.withColumn("_in", F.struct(id_.alias("id"), key.alias("key"))) \
+        .join(found, F.col("_in") == F.col("_found_in"), "left") \
         .withColumn("cut", cut(text, *(F.coalesce(e, none) for e in ends))) \
-        .drop("_text_key", "_found_key", "_found")
+        .drop("_in", "_found_in", "_found")
 
 
 def _without(text: bytes, starts: np.ndarray, stops: np.ndarray, unit: str) -> tuple[bytes, int, int, int]:

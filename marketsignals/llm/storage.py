@@ -22,6 +22,6 @@ def settled(df: DataFrame) -> DataFrame:
     before = spark.conf.get(TIDY, "false")
     spark.conf.set(TIDY, "true")
     try:
-        return df.checkpoint()
+        return df.select("*").checkpoint()  # a query reads the setting when it is made
     finally:
         spark.conf.set(TIDY, before)
