@@ -75,15 +75,29 @@ def topic_sentiment(articles: DataFrame, keywords=TOPIC_KEYWORDS) -> DataFrame:
             .agg(*_stats(F.col("overall_sentiment_score"), "gold_sent")))
 
 
+def unique_scores(articles: DataFrame, keywords=TOPIC_KEYWORDS) -> DataFrame:
+    """``published_at``, score and ``is_topic`` of each distinct article.
+
+    The same survivors as :func:`dedupe_articles`, but what is shuffled is one
+    score, one flag and a digest of the title for each copy, not its text.
+    """
+    order = F.struct("fetched_at", "response_id", -F.col("item_index"))
+    scored = tag_topic(articles, keywords).withColumn("_title", F.unhex(F.sha2("title", 256)))
+    return (scored.groupBy("url", "published_at", "_title")
+            .agg(F.max_by(F.struct("overall_sentiment_score", "is_topic"), order).alias("a"))
+            .select("published_at", "a.*"))
+
+
 def sentiment_table(articles: DataFrame, keywords=TOPIC_KEYWORDS) -> DataFrame:
     """One row per day with any article: overall statistics, then topic statistics
     with null turned into 0 (a day without topic articles has 0, 0, 0).
 
-    A single conditional aggregation computes both halves, so there is no join.
+    Takes articles as landed, with ``fetched_at`` and repeats. A single conditional
+    aggregation computes both halves, so there is no join.
     """
+    articles = unique_scores(articles, keywords)
     score = F.col("overall_sentiment_score")
-    topical = topic_match(F.col("title"), F.col("summary"), keywords)
-    topic_score = F.when(topical, score)
+    topic_score = F.when(F.col("is_topic") == 1, score)
     daily = (articles.groupBy(F.to_date("published_at").alias("date"))
              .agg(*_stats(score, "macro_sent"), *_stats(topic_score, "_gold")))
     return daily.select(

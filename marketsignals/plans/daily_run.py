@@ -6,14 +6,16 @@ Stages, each writing a new version of its table tagged with the run:
 2. ``news``        statuses and articles of every landed response
 3. ``sentiment``   daily sentiment over all de-duplicated articles
 4. ``features``    the feature table
-5. ``model``       the calibrated ensemble, saved beside the tables
+5. the calibrated ensemble, fitted to the written feature table and kept
 6. ``validation_ledger`` backtest over the logged probabilities
 7. ``signals``     today's signal per instrument
 8. ``prediction_log`` the log with the signals upserted
 
-A stage whose table already holds a version tagged with this run is read back
-instead of recomputed, so a stopped run resumes at its first unfinished stage
-and a finished run returns the same log when started again.
+A run is known by its date and the landed data. A stage whose table already holds
+a version tagged with the run is read back instead of recomputed, so a stopped run
+resumes at its first unfinished stage, also in another process, and a finished run
+changes nothing when started again. All runs share one log: each starts from what
+earlier runs and the landed log hold.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from marketsignals.plans import model as model_jobs
 from marketsignals.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from marketsignals.plans.news import land_news_tables
 from marketsignals.sources import bars as bars_src
-from marketsignals.sources.tables import VersionedTable, store_root, table
+from marketsignals.sources.tables import VersionedTable, landed_version, store_root, table
 
 
 class _Stages:
@@ -57,8 +59,9 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_RUN_D
     """Run (or resume) every stage and return the prediction log after the run:
     one row per ``(symbol, date)``."""
     inp = Inputs(spark, data_dir, as_of)
-    root = out_root or store_root(spark, data_dir, as_of, "daily_run")
-    st = _Stages(spark, root, f"{as_of.isoformat()}")
+    root = out_root or store_root(spark, data_dir, "daily_run")
+    landed = landed_version(spark, [inp.path("prediction_log")])
+    st = _Stages(spark, root, f"{as_of.isoformat()}-{inp.version()}-{landed}")
 
     prices = st.run("prices", inp.prices, schema=bars_src.PRICES_SCHEMA)
 
@@ -66,21 +69,17 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_RUN_D
     if news_table.latest_commit(st.tag) is None:
         land_news_tables(inp.responses(), root, tag=st.tag, keep_fetched_at=True)
     articles = news_table.read(tag=st.tag)
-    sentiment = st.run("sentiment", lambda: sent.sentiment_table(sent.dedupe_articles(articles)))
+    sentiment = st.run("sentiment", lambda: sent.sentiment_table(articles))
 
     features = st.run("features", lambda: feat.feature_table(prices, inp.context(), sentiment, inp.bounds))
 
-    model_path = f"{root}/models/{st.tag}"
-    if not st.done("model"):
-        # the session keeps one fitted ensemble per data folder and run date
-        ensemble = model_jobs.ensemble_for(spark, data_dir, as_of, params)
-        model_jobs.save_ensemble(ensemble, model_path)
-        st.table("model").write(spark.createDataFrame([(model_path,)], "path string"), tag=st.tag)
-    ensemble = model_jobs.load_ensemble(model_path)
+    ensemble = model_jobs.ensemble_for(spark, data_dir, as_of, params, features)
 
-    existing = inp.log()
+    log_table = st.table("prediction_log")
+    earlier = log_table.read(schema=pred.LOG_SCHEMA)
+    existing = pred.upsert(earlier, inp.log())
     st.run("validation_ledger",
-           lambda: led_jobs.validation_ledger_of(pred.latest_per_key(existing), features))
+           lambda: led_jobs.validation_ledger_of(existing, features))
 
     def signals() -> DataFrame:
         next_run = existing.agg(F.coalesce(F.max("run_id"), F.lit(0)) + 1).first()[0]
@@ -89,9 +88,7 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_RUN_D
 
     new_rows = st.run("signals", signals)
 
-    log = st.run("prediction_log",
-                 lambda: pred.upsert(existing.select(*pred.LOG_SCHEMA.fieldNames()),
-                                     new_rows.select(*pred.LOG_SCHEMA.fieldNames())),
-                 schema=pred.LOG_SCHEMA)
-    return log.select(*pred.LOG_COLUMNS)
-
+    columns = pred.LOG_SCHEMA.fieldNames()
+    if not st.done("prediction_log"):
+        log_table.write(pred.upsert(existing.select(*columns), new_rows.select(*columns)).select(*columns), tag=st.tag, schema=pred.LOG_SCHEMA)
+    return log_table.read(schema=pred.LOG_SCHEMA).select(*pred.LOG_COLUMNS)

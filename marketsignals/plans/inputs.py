@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketsignals.functions.columns import nan_to_null
 from marketsignals.operators import predictions as pred
 from marketsignals.operators import sentiment as sent
 from marketsignals.plans import features as feat
@@ -19,6 +20,7 @@ from marketsignals.session import ensure_utc
 from marketsignals.sources import bars as bars_src
 from marketsignals.sources import news as news_src
 from marketsignals.sources import quotes as quotes_src
+from marketsignals.sources.tables import landed_version
 
 #: Run date of the landed snapshot: the price window ends the day before.
 DEFAULT_RUN_DATE = dt.date(2026, 1, 1)
@@ -39,6 +41,10 @@ class Inputs:
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
+    def version(self) -> str:
+        """Changes when anything that the feature table derives from does."""
+        return landed_version(self.spark, [self.path(name) for name in ("bars", "quote_panel", "news_responses")])
+
     # -- landed tables -----------------------------------------------------
     def bars(self) -> DataFrame:
         return bars_src.read_bars(self.spark, self.path("bars"))
@@ -50,7 +56,9 @@ class Inputs:
         return news_src.read_responses(self.spark, self.path("news_responses"))
 
     def log(self) -> DataFrame:
-        return self.spark.read.schema(pred.LOG_SCHEMA).parquet(self.path("prediction_log"))
+        """The landed prediction log; NaN counts as missing."""
+        log = self.spark.read.schema(pred.LOG_SCHEMA).parquet(self.path("prediction_log"))
+        return log.withColumns({c: nan_to_null(c) for c in pred.VALUE_COLUMNS})
 
     # -- derived -------------------------------------------------------------
     def prices(self) -> DataFrame:
@@ -66,7 +74,7 @@ class Inputs:
         return sent.dedupe_articles(self.articles(keep_fetched_at=True))
 
     def sentiment(self) -> DataFrame:
-        return sent.sentiment_table(self.unique_articles())
+        return sent.sentiment_table(self.articles(keep_fetched_at=True))
 
     def all_feature_rows(self) -> DataFrame:
         return feat.all_feature_rows(self.prices(), self.context(), self.sentiment(), self.bounds)

@@ -25,8 +25,6 @@ from marketsignals.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from marketsignals.sources.tables import store_root, table
 
 KEY = ["symbol", "date"]
-LEDGER_COLUMNS = ["symbol", "date", "prob_up", "position", "position_prev", "turnover",
-                  "trading_cost", "gross_pnl", "net_pnl", "equity"]
 LIVE_COLUMNS = ["symbol", "date", "prob_up_5d", "vol_20", "position", "target_ret_1d",
                 "position_prev", "turnover", "trading_cost", "gross_pnl", "net_pnl", "equity"]
 
@@ -42,20 +40,23 @@ def live_ledger_of(log: DataFrame, features: DataFrame, rate: float = led.COST_R
     return led.account(outcomes(log, features), rate).select(*LIVE_COLUMNS)
 
 
-def validation_ledger_of(log: DataFrame, features: DataFrame, rate: float = led.COST_RATE) -> DataFrame:
+def backtest_rows(log: DataFrame, features: DataFrame, rate: float = led.COST_RATE) -> DataFrame:
+    """The validation ledger together with the regime inputs of each row."""
     probs = log.select(*KEY, "prob_up_5d")
     rows = probs.join(features.select(*KEY, "target_ret_1d", "vol_20", *sig.REGIME_INPUTS), KEY, "inner")
     sized = sig.sized(rows)
-    return (led.account(sized, rate)
-            .withColumnRenamed("prob_up_5d", "prob_up")
-            .select(*LEDGER_COLUMNS))
+    return led.account(sized, rate).withColumnRenamed("prob_up_5d", "prob_up")
+
+
+def validation_ledger_of(log: DataFrame, features: DataFrame, rate: float = led.COST_RATE) -> DataFrame:
+    return backtest_rows(log, features, rate).select(*led.LEDGER_COLUMNS)
 
 
 def labelled_log(log: DataFrame, prices: DataFrame) -> DataFrame:
     """Logged probabilities with the realised 5-day direction of their price row."""
     targets = ind.forward_targets(ind.log_returns(prices, (1,)))
     rows = log.where(F.col("prob_up_5d").isNotNull()).join(
-        targets.where(F.col("target_ret_5d").isNotNull()).select(*KEY, "target_up_5d"), KEY, "inner")
+        targets.where(F.col("target_ret_5d").isNotNull()).select(*KEY, "target_up_5d", "target_ret_5d"), KEY, "inner")
     return rows.withColumnRenamed("target_up_5d", "label")
 
 

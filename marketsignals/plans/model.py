@@ -5,8 +5,10 @@ every input and label present, split into a training period and a final
 365-day validation period. One pooled model is fitted over all symbols'
 training rows; no validation row reaches any fit.
 
-Fitting is the expensive step, so the fitted ensemble of a data folder is kept
-for the life of the session and shared by every job that scores with it.
+Fitting is the expensive step, so a fitted ensemble is saved beside the tables,
+with its top importances, under the version of the landed data that it was fitted
+to. Every job that scores with it, in this session or a later one, loads it; new data lead to a
+new fit.
 """
 
 from __future__ import annotations
@@ -21,11 +23,14 @@ from pyspark.sql import functions as F
 
 from marketsignals.operators import metrics as met
 from marketsignals.operators import model as mdl
-from marketsignals.operators.selection import latest_row, time_split, trailing_period
+from marketsignals.functions.columns import by_symbol, symbol_partition
+from marketsignals.operators import ledger as led
+from marketsignals.operators.selection import VALID_DAYS, latest_row, time_split, trailing_period
 from marketsignals.plans import signals as sig
 from marketsignals.plans.features import LABEL, MODEL_INPUTS
 from marketsignals.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from marketsignals.session import checkpoint_dir
+from marketsignals.sources.tables import dataset_key, store_root, table
 
 KEY = ["symbol", "date"]
 _FITTED: dict = {}
@@ -48,28 +53,60 @@ def matrix(features: DataFrame, inputs: list[str] = MODEL_INPUTS) -> DataFrame:
 
 def fit_ensemble(features: DataFrame, params: mdl.BoostingParams = mdl.BoostingParams(),
                  inputs: list[str] = MODEL_INPUTS) -> mdl.CalibratedEnsemble:
-    """Fit on the training rows only.
+    """Fit on the training rows only."""
+    return fit_rows(split_rows(features, inputs), params, inputs)
 
-    The training rows are checkpointed first: fold assignment reads them twice
-    (per-day counts, then the rows themselves), and the feature plan beneath
-    them should run once.
+
+def fit_rows(split: DataFrame, params: mdl.BoostingParams, inputs: list[str] = MODEL_INPUTS) -> mdl.CalibratedEnsemble:
+    """Fit on those of the ``split`` rows that are marked for training.
+
+    They are checkpointed first: fold assignment reads them twice (per-day counts,
+    then the rows themselves), and the feature plan beneath them should run once.
     """
-    checkpoint_dir(features.sparkSession)
-    train = matrix(features, inputs).where(F.col("split") == "train").checkpoint()
+    checkpoint_dir(split.sparkSession)
+    train = mdl.training_matrix(split, inputs).where(F.col("split") == "train").checkpoint()
     return mdl.fit_calibrated(train, params, inputs)
 
 
 def ensemble_for(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_RUN_DATE,
-                 params: mdl.BoostingParams = mdl.BoostingParams()) -> mdl.CalibratedEnsemble:
-    """The session's fitted ensemble for a data folder, fitting it on first use."""
+                 params: mdl.BoostingParams = mdl.BoostingParams(), features: DataFrame | None = None,
+                 embargo: bool = False) -> mdl.CalibratedEnsemble:
+    """The kept ensemble for the present data of a folder, fitted on first use.
+
+    ``features`` is the feature table to fit to where a job has already written it.
+    """
     inp = Inputs(spark, data_dir, as_of)
-    key = (id(spark.sparkContext), inp.key, params)
+    root = store_root(spark, data_dir, "models")
+    tag = dataset_key(inp.version(), as_of, params, embargo)
+    key = (id(spark.sparkContext), root, tag)
     with _LOCK:
         if key not in _FITTED:
-            _FITTED[key] = fit_ensemble(inp.features(), params)
+            kept = table(spark, root, "ensembles")
+            if kept.latest_commit(tag) is None:
+                split = split_rows(inp.features() if features is None else features)
+                fitted = fit_rows(without_embargoed(split, inp.prices()) if embargo else split, params)
+                path = f"{root}/fitted/{tag}"
+                save_ensemble(fitted, path)
+                table(spark, root, "top_features").write(mdl.top_features(spark, fitted.base, MODEL_INPUTS), tag=tag)
+                kept.write(spark.createDataFrame([(path,)], "path string"), tag=tag)
+                _FITTED[key] = fitted
+            else:
+                _FITTED[key] = load_ensemble(kept.read(tag=tag).first()["path"])
         return _FITTED[key]
 
 
+def without_embargoed(split: DataFrame, prices: DataFrame) -> DataFrame:
+    """``split`` rows without those training rows whose label looks into the
+    validation period: the close five price rows on is dated on or after its start."""
+    label_date = prices.select(*KEY, F.lead("date", 5).over(by_symbol()).alias("_label_date"))
+    everything = symbol_partition()
+    has_valid = F.max(F.col("split") == "valid").over(everything)
+    cutoff = F.date_sub(F.max("date").over(everything), VALID_DAYS)
+    late = has_valid & (F.col("split") == "train") & (F.col("_label_date") >= cutoff)
+    return (split.join(label_date, KEY, "left").withColumn("_late", F.coalesce(late, F.lit(False)))
+            .where(~F.col("_late")).drop("_late", "_label_date"))
+
+
 def save_ensemble(ens: mdl.CalibratedEnsemble, path: str) -> None:
     ens.base.write().overwrite().save(f"{path}/base")
     for i, (model, iso) in enumerate(ens.folds):
@@ -177,3 +214,55 @@ def latest_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's signal per symbol from its latest labelled feature row."""
     ens = ensemble_for(spark, data_dir)
     return signal_from(ens, Inputs(spark, data_dir).features())
+
+
+def _with_model_inputs(rows: DataFrame, *more: str) -> DataFrame:
+    """What scoring and sizing a row need, so that both are projections of it."""
+    return rows.select(*KEY, "vol_20", *sig.REGIME_INPUTS, *more,
+                       F.array(*[F.col(c).cast("double") for c in MODEL_INPUTS]).alias("features"))
+
+
+def holdout_backtest(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_RUN_DATE,
+                     out_root: str | None = None) -> DataFrame:
+    """What the kept model would have earned in its own validation year.
+
+    Sizes each validation row's calibrated probability and accounts the positions per
+    symbol. Writes the ledger and its statistics as new versions and returns the ledger.
+    """
+    ens = ensemble_for(spark, data_dir, as_of)
+    valid = split_rows(Inputs(spark, data_dir, as_of).features()).where(F.col("split") == "valid")
+    scored = mdl.score(ens, _with_model_inputs(valid, "target_ret_1d"), out="prob_up_5d").drop("features")
+    ledger = led.account(sig.sized(scored)).withColumnRenamed("prob_up_5d", "prob_up").select(*led.LEDGER_COLUMNS)
+    root = out_root or store_root(spark, data_dir, as_of)
+    written = table(spark, root, "holdout_ledger").write(ledger, tag=as_of.isoformat())
+    table(spark, root, "holdout_stats").write(met.validation_stats(written), tag=as_of.isoformat())
+    return written
+
+
+def newest_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal of each symbol's newest price row with all model inputs.
+
+    That row's forward returns are not known yet, so it is never part of a fit.
+    ``last_price_date`` is later than ``date`` where the newest rows lack an input.
+    """
+    rows = _with_model_inputs(Inputs(spark, data_dir).all_feature_rows())
+    complete = F.forall("features", lambda x: x.isNotNull())
+    newest = rows.groupBy("symbol").agg(F.max("date").alias("last_price_date"),
+                                        F.max_by(F.struct(*[c for c in rows.columns if c != "symbol"]), F.when(complete, F.col("date"))).alias("row"))
+    scored = mdl.score(ensemble_for(spark, data_dir), newest.where("row is not null").select("symbol", "last_price_date", "row.*"), out="prob_up_5d")
+    return sig.sized(scored).select(*KEY, "last_price_date", "prob_up_5d", "vol_20", "position")
+
+
+def embargo_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out accuracy and AUC of a model fitted without the training rows whose
+    labels reach into the validation period, and how many those are."""
+    inp = Inputs(spark, data_dir)
+    checkpoint_dir(spark)
+    split = split_rows(inp.features()).checkpoint()
+    kept = without_embargoed(split, inp.prices())
+    valid = mdl.training_matrix(split.where(F.col("split") == "valid"), MODEL_INPUTS)
+    report = evaluate(mdl.score(ensemble_for(spark, data_dir, embargo=True), valid), kept)
+    before = split.groupBy("symbol").agg(F.count_if(F.col("split") == "train").alias("_before"))
+    return report.join(before, "symbol", "right").select(
+        "symbol", F.coalesce("n_train", F.lit(0)).alias("n_train"), (F.col("_before") - F.coalesce("n_train", F.lit(0))).alias("n_embargoed"),
+        F.coalesce("n_valid", F.lit(0)).alias("n_valid"), "accuracy", "auc")

@@ -30,12 +30,8 @@ def ingest_vendor_bars(spark: SparkSession, data_dir: str, as_of: dt.date = DEFA
     ``[as_of - days, as_of)``. Fails, writing nothing, when the window is empty;
     otherwise writes a new version of the prices table and returns it read back."""
     inp = Inputs(spark, data_dir, as_of, days)
-    start, end = inp.bounds
-    in_window = inp.bars().where(
-        (F.col("bar_date") >= F.lit(dt.datetime.combine(start, dt.time())))
-        & (F.col("bar_date") < F.lit(dt.datetime.combine(end, dt.time()))))
-    if in_window.isEmpty():
-        raise RuntimeError(f"no bars between {start} and {end}")
+    if bars_src.in_window(inp.bars(), as_of, days).isEmpty():
+        raise RuntimeError("no bars from {} up to {}".format(*inp.bounds))
     root = out_root or store_root(spark, data_dir, as_of, days)
     return table(spark, root, "prices").write(inp.prices(), tag=as_of.isoformat(),
                                                schema=bars_src.PRICES_SCHEMA)

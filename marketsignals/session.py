@@ -60,8 +60,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Root under which jobs without an explicit output folder write their tables."""
-    root = checkpoint_dir(spark)
+    """Root under which jobs without an explicit output folder write their tables.
+
+    ``spark.marketsignals.tables`` names it, else ``spark.checkpoint.dir``. Both are the
+    same in every session, so that a restarted job finds what it has written. Only a local
+    session without either uses its own checkpoint folder.
+    """
+    root = (spark.conf.get("spark.marketsignals.tables", None) or spark.conf.get("spark.checkpoint.dir", None)
+            or checkpoint_dir(spark))
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "marketsignals-tables")

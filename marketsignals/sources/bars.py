@@ -53,19 +53,21 @@ def window_bounds(as_of: dt.date, days: int = HISTORY_DAYS) -> tuple[dt.date, dt
     return as_of - dt.timedelta(days=days), as_of
 
 
+def in_window(bars: DataFrame, as_of: dt.date, days: int = HISTORY_DAYS) -> DataFrame:
+    """Bars inside the window. The bounds are midnights of the session's zone, UTC,
+    whatever zone this process runs in; the filter reaches the Parquet scan."""
+    start, end = (F.lit(day.isoformat()).cast("timestamp") for day in window_bounds(as_of, days))
+    return bars.where((F.col("bar_date") >= start) & (F.col("bar_date") < end))
+
+
 def land_prices(bars: DataFrame, as_of: dt.date, days: int = HISTORY_DAYS) -> DataFrame:
     """One row per ``(symbol, date)`` inside the window, the latest landed copy.
 
-    The window filter is on ``bar_date`` itself so it reaches the Parquet scan.
     Duplicates collapse in a grouped ``max_by``, which combines copies on the map
     side before the shuffle, so a heavily repeated key never lands whole in one
     task. NaN prices become null; nothing else is changed or dropped.
     """
-    start, end = window_bounds(as_of, days)
-    start_ts = dt.datetime.combine(start, dt.time())
-    end_ts = dt.datetime.combine(end, dt.time())
-    in_window = bars.where((F.col("bar_date") >= F.lit(start_ts)) & (F.col("bar_date") < F.lit(end_ts)))
-    latest = (in_window
+    latest = (in_window(bars, as_of, days)
               .groupBy("symbol", F.to_date("bar_date").alias("date"))
               .agg(F.max_by(F.struct(*PRICE_COLUMNS),
                             F.struct("landed_at", "bar_date")).alias("bar")))

@@ -46,17 +46,17 @@ ARTICLE_SCHEMA = T.StructType([
 # Statuses, in the order they are tested; the first that applies wins.
 RATE_LIMITED = "rate_limited"   # top-level key "Note" present
 ERROR = "error"                 # top-level key "Error Message" present
-NO_FEED = "no_feed"             # feed absent, null or not an array
+NO_FEED = "no_feed"             # feed absent or null
 NO_USABLE_ITEMS = "no_usable_items"  # no feed element has an accepted time
 OK = "ok"
 
-# Accepted publication-time forms.
-COMPACT_SECONDS = r"^[0-9]{8}T[0-9]{6}$"          # 20251205T143000
-COMPACT_MINUTES = r"^[0-9]{8}T[0-9]{4}$"          # 20251205T1430
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+# Accepted publication-time forms. ``\z`` is the very end: ``$`` would allow a line end.
+COMPACT_SECONDS = r"^[0-9]{8}T[0-9]{6}\z"          # 20251205T143000
+COMPACT_MINUTES = r"^[0-9]{8}T[0-9]{4}\z"          # 20251205T1430
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 # A score string that is wholly a decimal number, optionally signed, optionally with an exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -97,12 +97,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     and its raw text fields. This is a narrow projection: no shuffle.
     """
     body = F.col("body")
-    feed = F.from_json(body, BODY_SCHEMA).getField("feed")
+    feed = F.from_json(body, BODY_SCHEMA, {"allowSingleQuotes": "false"}).getField("feed")
     parsed = responses.select(
         "response_id", "fetched_at",
         _has_key(body, "Note").alias("_note"),
         _has_key(body, "Error Message").alias("_error"),
         feed.alias("_feed"),
+        # A feed that is no array is there all the same.
+        (_has_key(body, "feed") & F.get_json_object(body, "$.feed").isNotNull()).alias("_other_feed"),
     )
     items = F.transform(
         F.col("_feed"),
@@ -115,12 +117,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             x["item_index"].alias("item_index"),
             parse_time(x["item"]["time_published"]).alias("published_at"),
             x["item"].alias("item")))
-    with_items = parsed.select("response_id", "fetched_at", "_note", "_error", "_feed",
+    with_items = parsed.select("response_id", "fetched_at", "_note", "_error", "_feed", "_other_feed",
                                items.alias("items"))
     usable = F.exists(F.col("items"), lambda x: x["published_at"].isNotNull())
     status = (F.when(F.col("_note"), F.lit(RATE_LIMITED))
               .when(F.col("_error"), F.lit(ERROR))
-              .when(F.col("_feed").isNull(), F.lit(NO_FEED))
+              .when(F.col("_feed").isNull() & ~F.col("_other_feed"), F.lit(NO_FEED))
               .when(~F.coalesce(usable, F.lit(False)), F.lit(NO_USABLE_ITEMS))
               .otherwise(F.lit(OK)))
     return with_items.select(

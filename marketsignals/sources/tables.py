@@ -60,6 +60,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def landed_version(spark: SparkSession, paths: list[str]) -> str:
+    """Short name for the present content of landed tables: it changes when a file is
+    added, replaced or removed. Only names, sizes and times of files are read."""
+    jvm = spark.sparkContext._jvm
+    seen = []
+    for path in paths:
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+        while files.hasNext():
+            file = files.next()
+            seen.append((file.getPath().toUri().getPath(), file.getLen(), file.getModificationTime()))
+    return dataset_key(*sorted(seen))
+
+
 class VersionedTable:
     """One table under ``root/name``."""
 

@@ -1,7 +1,7 @@
 """Size scored rows as they stream in and fold them into the keyed prediction log.
 
-The regime inputs of every price row are written once as a table before the
-stream starts; each micro-batch joins its rows to it, sizes them, and folds
+The regime inputs of every price row are written as a table before the stream
+starts, anew whenever bars, quotes or news have landed since; each micro-batch joins its rows to it, sizes them, and folds
 them into the log: per ``(symbol, date)`` the row with the latest
 ``logged_at``, then the greatest ``run_id``, wins. Every micro-batch writes a
 new complete log version committed under its batch id, so a replayed batch is
@@ -64,7 +64,8 @@ def stream_prediction_log(spark: SparkSession, data_dir: str, out_root: str | No
     inp = Inputs(spark, data_dir)
     root = out_root or store_root(spark, data_dir, "stream_prediction_log")
     regimes = table(spark, root, "regime_inputs")
-    current = regimes.read()
+    landed = inp.version()
+    current = regimes.read(tag=landed)
     if current is None:
-        current = regimes.write(inp.all_feature_rows().select(*KEY, *sig.REGIME_INPUTS))
+        current = regimes.write(inp.all_feature_rows().select(*KEY, *sig.REGIME_INPUTS), tag=landed)
     return run_prediction_log_stream(spark, inp.data_dir, current, root, file_glob="prediction_log*.parquet")

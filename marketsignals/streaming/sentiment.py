@@ -42,7 +42,7 @@ def _recompute(article_log: DataFrame, days: DataFrame) -> DataFrame:
     """
     keys = days.select("day", F.trunc("day", "month").alias("month"))
     touched = article_log.join(F.broadcast(keys), ["month", "day"], "left_semi")
-    return sent.sentiment_table(sent.dedupe_articles(touched.drop("day", "month")))
+    return sent.sentiment_table(touched.drop("day", "month"))
 
 
 def _upsert_days(sentiment: VersionedTable, fresh: DataFrame, days: DataFrame, tag: str) -> None:
@@ -119,9 +119,7 @@ def run_sentiment_stream(spark: SparkSession, folder: str, root: str,
     reader = spark.readStream.schema(news_src.RESPONSES_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = (reader.parquet(folder)
-              .withWatermark("fetched_at", f"{lateness_days} days"))
-    query = (stream.writeStream.foreachBatch(state.process)
+    query = (reader.parquet(folder).writeStream.foreachBatch(state.process)
              .option("checkpointLocation", state.checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketsignals.operators import metrics as met
 from marketsignals.operators import model as mdl
+from marketsignals.operators.selection import time_split
 from marketsignals.plans import model as model_jobs
 from marketsignals.plans.daily_run import daily_run
 from marketsignals.plans.features import MODEL_INPUTS
@@ -87,3 +88,24 @@ def test_daily_run_resumes_to_the_same_log(spark, sf0001, scratch):
     logged = Inputs(spark, sf0001).latest_log().select("symbol", "date").toPandas()
     assert len(first) >= len(logged)
     assert first["position"].dropna().between(-1.0, 1.0).all()
+
+
+def test_daily_runs_share_one_log(spark, sf0001, scratch):
+    first = daily_run(spark, sf0001, dt.date(2025, 5, 1), scratch, FEW).toPandas()
+    second = daily_run(spark, sf0001, out_root=scratch, params=FEW).toPandas()
+    logged = set(Inputs(spark, sf0001).latest_log().select("symbol", "date").toPandas().itertuples(index=False, name=None))
+    added = set(first[["symbol", "date"]].itertuples(index=False, name=None)) - logged
+    assert added
+    assert added <= set(second[["symbol", "date"]].itertuples(index=False, name=None))
+
+
+def test_embargoed_rows_are_the_last_five_training_rows(spark):
+    days = [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(500)]
+    prices = spark.createDataFrame([(s, day) for s in "ab" for day in days], "symbol string, date date")
+    short = days[:100]
+    rows = [("a", day) for day in days[:-5]] + [("b", day) for day in short]
+    split = time_split(spark.createDataFrame(rows, "symbol string, date date"))
+    kept = {tuple(row) for row in model_jobs.without_embargoed(split, prices).collect()}
+    cutoff = days[-6] - dt.timedelta(days=365)
+    late = {cutoff - dt.timedelta(days=i) for i in range(1, 6)}
+    assert {row[:2] for row in kept} == {row for row in rows if row[0] == "b" or row[1] not in late}
