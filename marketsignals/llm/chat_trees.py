@@ -36,22 +36,22 @@ def branches(messages: DataFrame) -> DataFrame:
     ``height`` counts up from the leaf, 0. A message whose parent is missing is a root. Messages that reply to each other in a circle
     reach no root, and neither do replies to them; they form no path.
     """
-    known = messages.select("tree", "node", F.col("parent").alias("up"))
-    there = known.select(F.col("tree").alias("_tree"), F.col("node").alias("_node"))
+    known = settled(messages.select("tree", "node", F.col("parent").alias("up")))
     at_parent = F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("up") == F.col("_node"))
-    levels = [settled(known.join(there, at_parent, "left").select("tree", "node", F.col("_node").alias("up")))]
-    most = messages.count()
-    while 2 ** (len(levels) - 1) <= most and not levels[-1].where("up is not null").isEmpty():
+    # Each level has only the messages with an ancestor so far up: few are deep.
+    above = known.select(F.col("tree").alias("_tree"), F.col("node").alias("_node"))
+    levels, most = [settled(known.join(above, at_parent).select("tree", "node", "up"))], known.count()
+    while 2 ** (len(levels) - 1) <= most and not levels[-1].isEmpty():
         above = levels[-1].select(F.col("tree").alias("_tree"), F.col("node").alias("_node"), F.col("up").alias("_up"))
-        levels.append(settled(levels[-1].join(above, at_parent, "left").select("tree", "node", F.col("_up").alias("up"))))
-    rootless = levels[-1].where("up is not null").select(F.col("tree").alias("_tree"), F.col("node").alias("_node"))
-    parents = levels[0].where("up is not null").select(F.col("tree").alias("_tree"), F.col("up").alias("_node")).distinct()
+        levels.append(settled(levels[-1].join(above, at_parent).select("tree", "node", F.col("_up").alias("up"))))
+    rootless = levels[-1].select(F.col("tree").alias("_tree"), F.col("node").alias("_node"))
+    parents = levels[0].select(F.col("tree").alias("_tree"), F.col("up").alias("_node")).distinct()
     at_node = F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("node") == F.col("_node"))
-    paths = levels[0].join(parents.union(rootless), at_node, "left_anti").select("tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("height"))
+    paths = known.join(parents.union(rootless), at_node, "left_anti").select("tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("height"))
     for level in reversed(range(len(levels) - 1)):
         jump = levels[level].select(F.col("tree").alias("_tree"), F.col("node").alias("_node"), "up")
         step = F.array(F.struct("node", "height"), F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("node"), (F.col("height") + 2 ** level).alias("height"))))
-        paths = paths.join(jump, at_node).select("tree", "leaf", F.inline(F.filter(step, lambda x: x.isNotNull())))
+        paths = paths.join(jump, at_node, "left").select("tree", "leaf", F.inline(F.filter(step, lambda x: x.isNotNull())))
     return paths
 
 
