@@ -126,29 +126,27 @@ def histogram(values: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     non-null values (widened by 0.5 each side when constant); the last bin is
     closed. Every bin is returned, empty ones with count 0.
 
-    Values are counted per bin in one grouped aggregation; the bin frame comes
-    from the per-group range, so nothing but counts is shuffled.
+    The range comes from a window over the partitioning that the counts use too,
+    so the input is read and shuffled once. Empty bins are added to the counts.
     """
-    v = F.col("value")
-    nonnull = values.where(v.isNotNull())
-    ranges = (nonnull.groupBy("symbol", "column_name")
-              .agg(F.min(v).alias("_min"), F.max(v).alias("_max")))
-    ranges = ranges.select(
-        "symbol", "column_name",
-        F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
-        F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / bins
-    binned = (nonnull.join(ranges, ["symbol", "column_name"])
-              .withColumn("bin", F.least(F.floor((v - F.col("_lo")) / width).cast("int") + 1, F.lit(bins)))
-              .groupBy("symbol", "column_name", "bin").agg(F.count(F.lit(1)).alias("count")))
-    frame = ranges.select("symbol", "column_name", "_lo", "_hi",
-                          F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    w = (F.col("_hi") - F.col("_lo")) / bins
-    return (frame.join(binned, ["symbol", "column_name", "bin"], "left")
+    v, lo, hi = F.col("value"), F.col("_lo"), F.col("_hi")
+    group = Window.partitionBy("symbol", "column_name")
+    half = F.when(F.min(v).over(group) == F.max(v).over(group), F.lit(0.5)).otherwise(F.lit(0.0))
+    ranged = values.where(v.isNotNull()).select(
+        "symbol", "column_name", "value",
+        (F.min(v).over(group) - half).alias("_lo"), (F.max(v).over(group) + half).alias("_hi"))
+    width = (hi - lo) / bins
+    bin_of = F.least(F.floor((v - lo) / width).cast("int") + 1, F.lit(bins))
+    counts = (ranged.withColumn("bin", bin_of)
+              .groupBy("symbol", "column_name", "bin")
+              .agg(F.count(F.lit(1)).alias("n"), F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"))
+              .groupBy("symbol", "column_name")
+              .agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("_counts"),
+                   F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi")))
+    return (counts.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
             .select("symbol", "column_name", "bin",
-                    (F.col("_lo") + (F.col("bin") - 1) * w).alias("lower"),
-                    (F.col("_lo") + F.col("bin") * w).alias("upper"),
-                    F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
+                    (lo + (F.col("bin") - 1) * width).alias("lower"), (lo + F.col("bin") * width).alias("upper"),
+                    F.coalesce(F.try_element_at("_counts", F.col("bin")), F.lit(0)).cast("bigint").alias("count")))
 
 
 def strategy_health(ledger: DataFrame, return_pct: float = HEALTH_RETURN_PCT,

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketsignals.functions.columns import (
-    flag, full_frame, lag_rows, running, symbol_partition, trailing,
+    DATE, SYMBOL, flag, lag_rows, symbol_partition, trailing,
 )
 
 DXY_WINDOW = 100
@@ -27,9 +29,20 @@ def regime_high_vol(df: DataFrame, vol: str = "vol_20", name: str = "regime_high
 
 def regime_high_vol_expanding(df: DataFrame, vol: str = "vol_20",
                               name: str = "regime_high_vol") -> DataFrame:
-    """Look-ahead-free variant: the median of the values up to and including the row."""
-    med = F.percentile(vol, F.lit(0.5)).over(running())
-    return df.withColumn(name, flag(F.col(vol) > med))
+    """Look-ahead-free variant: the median of the values up to and including the row.
+
+    Spark evaluates a percentile over a running frame anew for every row. pandas
+    keeps the values sorted instead, so a symbol of n rows takes n log n steps. One task
+    holds one symbol's history, which the price window bounds.
+    """
+    def flagged(history: pa.Table) -> pa.Table:
+        history = history.sort_by(DATE)
+        values = history[vol].to_pandas().astype(float)
+        above = values > values.expanding(min_periods=1).median()
+        return history.append_column(name, pa.array(above.astype("int32")))
+
+    df = df.drop(name)
+    return df.groupBy(SYMBOL).applyInArrow(flagged, T.StructType([*df.schema, T.StructField(name, T.IntegerType())]))
 
 
 def approx_regime_high_vol(df: DataFrame, vol: str = "vol_20", name: str = "regime_high_vol",

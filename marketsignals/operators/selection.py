@@ -29,14 +29,15 @@ def coverage(df: DataFrame, key: str, date: str = "date") -> DataFrame:
 def head_tail(df: DataFrame, n: int = 5, key: str = "symbol", order: str = "date") -> DataFrame:
     """The ``n`` earliest rows (``end='head'``) and ``n`` latest (``end='tail'``) per key.
 
-    ``rank`` counts from that end. The planner keeps only the top ``n`` per key
-    in each task before the shuffle, so no whole history is moved.
+    ``rank`` counts from that end. A row near both ends appears twice. Both ranks
+    come from one partitioning, so the input is read and shuffled once.
     """
-    head = (df.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(F.col(order).asc())))
-            .where(F.col("rank") <= n).withColumn("end", F.lit("head")))
-    tail = (df.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(F.col(order).desc())))
-            .where(F.col("rank") <= n).withColumn("end", F.lit("tail")))
-    return head.unionByName(tail)
+    first = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    size = F.count(F.lit(1)).over(Window.partitionBy(key))
+    ranked = df.withColumns({"_first": first, "_last": size - first + 1})
+    ends = F.array(*(F.struct(F.col(rank).cast("int").alias("rank"), F.lit(end).alias("end"))
+                     for rank, end in (("_first", "head"), ("_last", "tail"))))
+    return ranked.select(*df.columns, F.inline(F.filter(ends, lambda x: x["rank"] <= n)))
 
 
 def latest_row(df: DataFrame, key: str = "symbol", order: str = "date") -> DataFrame:

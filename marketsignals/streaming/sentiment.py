@@ -9,7 +9,7 @@ its articles, so a repeat arriving in a later batch counts once.
 Event time is tracked with a watermark on ``published_at``: rows more than
 ``lateness`` behind the newest time seen are still logged but their days are
 deferred to the repair step, which runs when the available input has been
-consumed and recomputes every deferred day. The stream's checkpoint records its
+consumed and recomputes every day deferred since the last repair. The stream's checkpoint records its
 progress; each micro-batch commits under its batch id, so a replayed batch is
 skipped and a restart neither loses nor double-counts rows.
 """
@@ -25,6 +25,8 @@ from marketsignals.sources.tables import VersionedTable, path_exists, store_root
 
 DEFAULT_LATENESS_DAYS = 2
 SENTIMENT_TABLE = "stream_sentiment"
+#: Deferred and repaired days, with the batch that deferred them.
+DAYS_SCHEMA = "day date, batch_id bigint"
 
 
 def _batch_articles(batch: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def _upsert_days(sentiment: VersionedTable, fresh: DataFrame, days: DataFrame, t
 
 
 class SentimentStream:
-    """The state folders of one stream: checkpoint, article log, deferred days."""
+    """The state folders of one stream: checkpoint, article log, deferred and repaired days."""
 
     def __init__(self, spark: SparkSession, root: str, lateness_days: int = DEFAULT_LATENESS_DAYS):
         self.spark = spark
@@ -65,6 +67,7 @@ class SentimentStream:
         self.sentiment = table(spark, self.root, SENTIMENT_TABLE)
         self.watermarks = table(spark, self.root, "watermark")
         self.deferred = f"{self.root}/deferred_days"
+        self.repaired = f"{self.root}/repaired_days"
 
     def _watermark(self):
         last = self.watermarks.read()
@@ -88,7 +91,8 @@ class SentimentStream:
                 cutoff = F.lit(newest_before) - F.expr(f"INTERVAL {self.lateness_days} DAYS")
                 on_time = articles.where(F.col("published_at") >= cutoff)
                 late = articles.where(F.col("published_at") < cutoff)
-            late.select("day").distinct().write.mode("append").parquet(self.deferred)
+            (late.select("day", F.lit(batch_id).cast("bigint").alias("batch_id")).distinct()
+             .write.mode("append").parquet(self.deferred))
             days = on_time.select("day").distinct()
             log = self.spark.read.parquet(self.article_log)
             _upsert_days(self.sentiment, _recompute(log, days), days, tag)
@@ -100,15 +104,26 @@ class SentimentStream:
             articles.unpersist()
 
     def repair(self) -> DataFrame:
-        """Recompute every day deferred behind the watermark; return the table."""
-        days = None
-        if path_exists(self.spark, self.deferred):
-            days = self.spark.read.parquet(self.deferred).distinct()
-        if days is not None and not days.isEmpty():
+        """Recompute every day deferred since the last repair; return the table.
+
+        Days are marked as repaired after their rows are committed. A repair that stops
+        in between is done again by the next one, with the same result.
+        """
+        pending = self.pending_days()
+        if not pending.isEmpty():
+            days = pending.select("day").distinct()
             log = self.spark.read.parquet(self.article_log)
             _upsert_days(self.sentiment, _recompute(log, days), days, "repair")
+            pending.write.mode("append").parquet(self.repaired)
         return self.sentiment.read()
 
+    def pending_days(self) -> DataFrame:
+        """``(day, batch_id)`` of the days that await repair."""
+        deferred, repaired = (
+            self.spark.read.schema(DAYS_SCHEMA).parquet(path) if path_exists(self.spark, path)
+            else self.spark.createDataFrame([], DAYS_SCHEMA) for path in (self.deferred, self.repaired))
+        return deferred.subtract(repaired)
+
 
 def run_sentiment_stream(spark: SparkSession, folder: str, root: str,
                          lateness_days: int = DEFAULT_LATENESS_DAYS, file_glob: str = "*.parquet",

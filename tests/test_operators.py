@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from marketsignals.operators import ledger as led
 from marketsignals.operators import metrics as met
 from marketsignals.operators import predictions as pred
 from marketsignals.operators import regimes as reg
+from marketsignals.operators import selection as sel
 from marketsignals.operators import sentiment as sent
 
 D0 = dt.date(2024, 1, 1)
@@ -268,7 +270,6 @@ def test_auc_matches_pairwise_count_with_ties(spark):
 
 
 def test_quartiles_and_bins_match_numpy(spark):
-    import numpy as np
     rng = np.random.default_rng(9)
     data = {("A", "x"): rng.normal(size=37), ("A", "y"): rng.exponential(size=8),
             ("B", "x"): rng.uniform(-1, 1, size=101)}
@@ -285,3 +286,48 @@ def test_quartiles_and_bins_match_numpy(spark):
         got = [h["count"] for h in sorted((h for h in hist if (h["symbol"], h["column_name"]) == key),
                                           key=lambda h: h["bin"])]
         assert got == np.histogram(vs, bins=7)[0].tolist()
+
+
+def test_running_median_flag_matches_brute_force_and_ignores_later_rows(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for symbol, n in (("A", 40), ("B", 7), ("C", 1)):
+        for i, x in enumerate(rng.choice([0.1, 0.2, 0.2, 0.3, 0.5, None], n)):
+            rows.append((symbol, D0 + dt.timedelta(i), x))
+    rows.append(("N", D0, None))
+    want = {}
+    for symbol, day, x in rows:
+        past = [v for s, d, v in rows if s == symbol and d <= day and v is not None]
+        want[symbol, day] = int(x is not None and x > np.median(past))
+    schema = "symbol string, date date, vol_20 double"
+
+    def flags(some):
+        found = reg.regime_high_vol_expanding(spark.createDataFrame(some, schema)).collect()
+        return {(r["symbol"], r["date"]): r["regime_high_vol"] for r in found}
+
+    assert flags(rows[::-1]) == want
+    early = [r for r in rows if r[1] < D0 + dt.timedelta(20)]
+    assert flags(early) == {k: v for k, v in want.items() if k[1] < D0 + dt.timedelta(20)}
+    assert flags([]) == {}
+
+
+def test_head_and_tail_share_one_shuffle_and_overlap_on_short_histories(spark):
+    rows = [(s, D0 + dt.timedelta(i)) for s, n in (("A", 12), ("B", 3)) for i in range(n)]
+    found = sel.head_tail(spark.createDataFrame(rows, "symbol string, date date"))
+    got = {(r["symbol"], r["end"], r["rank"]): (r["date"] - D0).days for r in found.collect()}
+    assert got == ({("A", "head", k + 1): k for k in range(5)} | {("A", "tail", k + 1): 11 - k for k in range(5)}
+                   | {("B", "head", k + 1): k for k in range(3)} | {("B", "tail", k + 1): 2 - k for k in range(3)})
+    assert _exchanges(found) == 1
+
+
+def test_histogram_reads_and_shuffles_its_input_once(spark):
+    vals = spark.createDataFrame([("S", "x", 0.0), ("S", "x", 3.0), ("S", "y", None)],
+                                 "symbol string, column_name string, value double")
+    found = met.histogram(vals, bins=3)
+    assert [(r["bin"], r["count"]) for r in found.orderBy("bin").collect()] == [(1, 1), (2, 0), (3, 1)]
+    assert _exchanges(found) == 1
+
+
+def _exchanges(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning")

@@ -9,7 +9,7 @@ from marketsignals.plans import news as news_jobs
 from marketsignals.plans import signals as sig_jobs
 from marketsignals.plans.inputs import Inputs
 from marketsignals.streaming.prediction_log import PredictionLogStream, run_prediction_log_stream
-from marketsignals.streaming.sentiment import run_sentiment_stream
+from marketsignals.streaming.sentiment import SentimentStream, run_sentiment_stream
 from tests.compare import diff_rows
 
 SENTIMENT_ORDER = ["date"]
@@ -39,6 +39,12 @@ def test_stream_sentiment_equals_batch_with_late_rows(spark, sf0001, scratch):
     want = _sentiment_batch(spark, sf0001)
     assert len(want) > 0
     assert diff_rows(got[want.columns.tolist()], want) == []
+    state = SentimentStream(spark, os.path.join(scratch, "state"))
+    assert spark.read.parquet(state.deferred).count() > 0
+    assert state.pending_days().isEmpty()
+    repaired = state.sentiment.latest_commit()
+    state.repair()
+    assert state.sentiment.latest_commit() == repaired  # nothing is repaired twice
 
 
 def test_stream_sentiment_restart_loses_and_repeats_nothing(spark, sf0001, scratch):
