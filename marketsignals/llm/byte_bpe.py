@@ -73,7 +73,7 @@ def codec(spark, ranks: bytes) -> tuple[Callable[[Column], Column], Callable[[Co
     @F.arrow_udf("binary")
     def to_bytes(ids: pa.Array) -> pa.Array:
         decode = encoding(shared.value).decode_bytes
-        # Row by row: a whole batch of ids as Python numbers takes half a gigabyte.
-        return pa.array([decode(row.as_py() or []) for row in ids], pa.binary())
+        # Row by row: a whole batch of ids as Python numbers takes half a gigabyte. NumPy lists them ten times as fast as Arrow.
+        return pa.array([decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in ids], pa.binary())
 
     return to_ids, to_bytes

@@ -28,6 +28,8 @@ def test_tokens_are_the_librarys_and_decode_to_the_text(spark, ranks):
     for row in spark.createDataFrame(documents(4), SCHEMA).withColumn("ids", to_ids("text")).withColumn("back", to_bytes("ids")).collect():
         assert list(row.ids) == whole(row.text or "")
         assert bytes(row.back) == (row.text or "").encode()
+    some = spark.sql("select * from values (cast(null as array<int>)), (array()), (array(0, 1, 0)) as (ids)")
+    assert [bytes(row[0]) for row in some.select(to_bytes("ids")).collect()] == [b"", b"", byte_bpe.encoding(ranks).decode_bytes([0, 1, 0])]
 
 
 def test_splitting_long_texts_changes_no_token(ranks):
