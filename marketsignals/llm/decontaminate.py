@@ -1,15 +1,15 @@
-"""Passages of test items in training documents, by rare seeds and local alignment.
+"""Passages of test items in training documents, by rare words and local alignment.
 
 A benchmark's score means little if its items stood in the training text, perhaps
-edited. Each item gives seeds: short word sequences, in every stretch of the item the one that is rarest in the
-corpus. Where a document has a seed, the passage around it is aligned with the item by the Smith-Waterman
+edited. A passage that scores half of what the whole item would must have half of the item's words, so it has one of
+any larger half. Each item's seeds are therefore just so many of its words, those that are rarest in the corpus, and no edit can
+hide a passage from them. Where a document has a seed, the passage around it is aligned with the item by the Smith-Waterman
 method, which scores the best common stretch and forgives changed, missing and added words.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketsignals.llm.windows import least_in_window, running_sums, window_hashes, word_bounds, word_codes
+from marketsignals.llm.windows import word_bounds, word_codes
 
-#: Words in a seed, and of how many neighbouring sequences the rarest is one.
-GRAM, STRETCH = 3, 4
+#: Shorter items say too little to tell a leak from chance.
+LEAST_WORDS = 3
 #: Least score of a leak: 1 is a whole item word for word, and a changed word costs one and a half words.
 LEAST_SCORE = 0.5
 MATCH, CHANGE, GAP = 2, -1, -1
+#: What a word without a match costs at least.
+MISS = max(CHANGE, GAP)
 #: Test items are sent to all tasks in blocks of about so many bytes.
 BLOCK_BYTES = 4_000_000
 
@@ -47,63 +49,92 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
+def best_sum(gains: np.ndarray) -> int:
+    """Largest sum of neighbouring values, or 0."""
+    sums = np.r_[0, np.cumsum(gains)]
+    return int((sums - np.minimum.accumulate(sums)).max())
+
+
+def most_score(item: np.ndarray, passage: np.ndarray) -> int:
+    """A bound on the score of any alignment: all words that the item has match, all others cost."""
+    known = np.sort(item)
+    same = known[np.minimum(np.searchsorted(known, passage), len(known) - 1)] == passage
+    return best_sum(np.where(same, MATCH, MISS))
+
+
 class Seeds:
-    """Word sequences of a block of items, to look up in documents."""
+    """Words of a block of items, to look up in documents."""
 
     def __init__(self, items: list[np.ndarray]):
-        grams = [window_hashes(running_sums(x), GRAM) for x in items]
-        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
-        self.place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])
-        self._index(np.concatenate([np.zeros(0, np.uint64), *grams]))
+        sizes = [len(x) if len(x) >= LEAST_WORDS else 0 for x in items]
+        self.item = np.repeat(np.arange(len(items)), sizes)
+        self.place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)])
+        self._index(np.concatenate([np.zeros(0, np.uint64), *(x[:size] for x, size in zip(items, sizes))]))
 
-    def _index(self, grams: np.ndarray) -> None:
-        order = np.argsort(grams, kind="stable")
+    def _index(self, words: np.ndarray) -> None:
+        order = np.argsort(words, kind="stable")
         self.item, self.place = self.item[order], self.place[order]
-        self.grams, self.first = np.unique(grams[order], return_index=True)
-        self.first = np.r_[self.first, len(grams)]
-        self.likely = np.zeros(1 << 20, bool)  # most sequences of a document are ruled out by this alone
-        self.likely[self.grams >> np.uint64(44)] = True
+        self.words, self.first = np.unique(words[order], return_index=True)
+        self.first = np.r_[self.first, len(words)]
+        self.likely = np.zeros(1 << 20, bool)  # most words of a document are ruled out by this alone
+        self.likely[self.words >> np.uint64(44)] = True
 
     def found(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in a document at which a seed starts, and which."""
-        if len(words) < GRAM or not len(self.grams):
+        """Positions in a document at which a seed stands, and which."""
+        if not len(self.words):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        hashes = window_hashes(running_sums(words), GRAM)
-        at = np.flatnonzero(self.likely[hashes >> np.uint64(44)])
-        which = np.minimum(np.searchsorted(self.grams, hashes[at]), len(self.grams) - 1)
-        right = self.grams[which] == hashes[at]
+        at = np.flatnonzero(self.likely[words >> np.uint64(44)])
+        which = np.minimum(np.searchsorted(self.words, words[at]), len(self.words) - 1)
+        right = self.words[which] == words[at]
         return at[right], which[right]
 
-    def rarest(self, counts: np.ndarray) -> None:
-        """Keep the rarest sequence of each stretch, given how often the corpus has each."""
-        grams = np.repeat(self.grams, np.diff(self.first))
-        often = np.repeat(counts, np.diff(self.first))
-        order = np.lexsort((self.place, self.item))
-        kept = []
-        for rows in np.split(order, np.flatnonzero(np.diff(self.item[order])) + 1):
-            keys = (often[rows].astype(np.uint64) << np.uint64(24)) + np.arange(len(rows), dtype=np.uint64)
-            kept.append(rows[np.unique(least_in_window(keys, min(STRETCH, len(rows))) & np.uint64((1 << 24) - 1)).astype(np.int64)] if len(rows) else rows)
-        kept = np.concatenate(kept)
+    def rarest(self, counts: np.ndarray, least_score: float) -> None:
+        """Keep each item's rarest words, given how often the corpus has each: so many
+        that the others are too few for ``least_score``."""
+        words, often = (np.repeat(x, np.diff(self.first)) for x in (self.words, counts))
+        order = np.lexsort((self.place, often, self.item))
+        item, sizes = self.item[order], np.bincount(self.item)
+        before = np.cumsum(sizes) - sizes
+        matches = np.maximum(np.ceil(least_score * sizes - 1e-6), 1)  # that a leak has at least
+        kept = order[np.arange(len(order)) - before[item] <= (sizes - matches)[item]]
         self.item, self.place = self.item[kept], self.place[kept]
-        self._index(grams[kept])
+        # Even if all other words match, a document needs so many of an item's seeds.
+        gains = np.full(len(order), MATCH)
+        gains[before[self.item] + self.place] = MISS
+        others = np.array([best_sum(x) for x in np.split(gains, before[1:])])
+        self.enough = np.maximum(np.ceil((MATCH * least_score * sizes - others) / (MATCH - MISS) - 1e-6), 1).astype(np.int64)
+        self.slack = (MATCH * np.maximum(1 - least_score, 0) * sizes / -GAP).astype(np.int64) + 1  # more added or missing words would cost too much
+        self._index(words[kept])
+
+    def near(self, words: np.ndarray) -> Iterator[tuple[int, list[int]]]:
+        """Items of which a document has enough seeds near each other, and where each would start by the first of them."""
+        at, which = self.found(words)
+        times = self.first[which + 1] - self.first[which]
+        seed = np.repeat(self.first[which] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        items, n = np.unique(self.item[np.unique(seed)], return_counts=True)
+        starts = np.repeat(at, times) - self.place[seed]
+        for item in items[n >= self.enough[items]].tolist():
+            places = np.sort(starts[self.item[seed] == item])
+            first, last = places[:len(places) - self.enough[item] + 1], places[self.enough[item] - 1:]
+            if len(close := first[last - first <= self.slack[item]]):
+                yield item, close.tolist()
 
 
 def _leaks(words: np.ndarray, seeds: Seeds, items: list[np.ndarray], least_score: float) -> Iterator[tuple[int, float, int, int]]:
     """(item, score, first word, end) of each item's best passage in a document."""
-    starts = defaultdict(set)
-    for at, which in zip(*(x.tolist() for x in seeds.found(words))):
-        for k in range(seeds.first[which], seeds.first[which + 1]):
-            starts[int(seeds.item[k])].add(at - int(seeds.place[k]))
-    for which, places in starts.items():
-        item, best, places = items[which], None, sorted(places)
-        slack = len(item) // 2 + 1
-        while places:
-            run = [x for x in places if x <= places[0] + slack]
-            places = places[len(run):]
-            lo = max(0, run[0] - slack)
-            passage = words[lo:run[-1] + len(item) + slack]
+    for which, places in seeds.near(words):
+        item, best = items[which], None
+        whole = MATCH * len(item)
+        slack = int(seeds.slack[which])
+        reach = len(item) + slack
+        cuts = [0, *(k for k in range(1, len(places)) if places[k] - slack > places[k - 1] + reach), len(places)]
+        for first, end in zip(cuts, cuts[1:]):
+            lo = max(0, places[first] - slack)
+            passage = words[lo:places[end - 1] + reach]
+            if most_score(item, passage) / whole < least_score:
+                continue
             score, i, j = align(item, passage)
-            share = score / (MATCH * len(item))
+            share = score / whole
             if share >= least_score and (best is None or share > best[0]):
                 back = align(item[:i][::-1], passage[:j][::-1])[2]
                 best = share, lo + j - back, lo + j
@@ -136,18 +167,17 @@ def _search(spark, texts: DataFrame, ids: list[int | None], items: list[np.ndarr
     everywhere = spark.sparkContext.broadcast(seeds)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(everywhere.value.grams), np.int64)
+        total = np.zeros(len(everywhere.value.words), np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 np.add.at(total, everywhere.value.found(words_of(text))[1], 1)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["seed", "n"])
 
-    counts = np.zeros(len(seeds.grams), np.int64)
+    counts = np.zeros(len(seeds.words), np.int64)
     for seed, n in texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect():
         counts[seed] = n
-    if len(counts):
-        seeds.rarest(counts)
+    seeds.rarest(counts, least_score)
     shared = spark.sparkContext.broadcast((seeds, items, ids))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

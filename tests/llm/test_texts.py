@@ -118,3 +118,27 @@ def test_exact_and_edited_passages_are_found(spark):
     assert found[901].score * 2 * len(item) == smith_waterman(words_of(" ".join(item)).tolist(), words_of(" ".join(edited)).tolist())
     assert without_leaks(docs, items).count() == len(rows) - 2
     assert find_leaks(docs, items.limit(0)).count() == find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_no_edit_hides_a_passage_that_scores_enough(spark):
+    """Against the alignment of all pairs. Items and their edited copies are made up for this test."""
+    made = random.Random(11)
+    prose = lambda n: [made.choice(["the", "of", "and", f"w{made.randrange(300)}"]) for _ in range(n)]
+    items = [prose(n) for n in (3, 12, 25, 30, 40)]
+    edits = [
+        lambda i, word: [word],
+        lambda i, word: [f"new{i}"] if i % 5 == 4 else [word],
+        lambda i, word: [f"new{i}"] if i % 3 == 2 else [word],
+        lambda i, word: [f"new{i}"] if i % 2 else [word],
+        lambda i, word: [] if i % 4 == 3 else [word],
+        lambda i, word: [word, f"new{i}"],
+    ]
+    texts = [prose(30) + [x for i, word in enumerate(item) for x in edit(i, word)] + prose(30) for item in items for edit in edits]
+    codes = [words_of(" ".join(x)).tolist() for x in items]
+    scores = {(d, i): smith_waterman(item, words_of(" ".join(text)).tolist()) / (2 * len(item))
+              for d, text in enumerate(texts) for i, item in enumerate(codes)}
+    docs = spark.createDataFrame([(d, " ".join(text), "en") for d, text in enumerate(texts)], SCHEMA)
+    tests = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    for least in (0.5, 0.8):
+        found = {(row.doc_id, row.item_id): row.score for row in find_leaks(docs, tests, least).collect()}
+        assert found == {pair: score for pair, score in scores.items() if score >= least}
