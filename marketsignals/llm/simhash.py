@@ -140,6 +140,21 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
+def _with_least(prints: DataFrame, order: str, max_bits: int) -> DataFrame:
+    """``prints`` with a column ``least``: the least value of the column ``order`` in the component of each row's fingerprint."""
+    if not 0 <= max_bits <= MAX_BITS:
+        raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}")
+    kinds = settled(prints.groupBy("fingerprint").agg(F.min(order).alias("least")))
+    shards = kinds.select(F.explode(_keys(F.col("fingerprint"))).alias("shard"), "fingerprint")
+    links = shards.repartition("shard").sortWithinPartitions("shard").mapInArrow(_links(max_bits), "a long, b long")
+    roots = connected_components(links)
+    rooted = kinds.join(roots, F.col("fingerprint") == F.col("node"), "left") \
+        .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    named = rooted.groupBy("root").agg(F.min("least").alias("_least"))
+    of_print = rooted.join(named, "root").select(F.col("fingerprint").alias("_print"), F.col("_least").alias("least"))
+    return prints.join(of_print, F.col("fingerprint") == F.col("_print"), "left").drop("_print")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id_col, fingerprint, component_id), a row for each row of ``docs``.
 
@@ -148,22 +163,22 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     fingerprint 0 and are linked like any other. Null ids keep their row and never name a component, unless it has no other. An
     empty table gives an empty result.
     """
-    if not 0 <= max_bits <= MAX_BITS:
-        raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}")
     prints = settled(docs.select(F.col(id_col), fingerprints(F.col(text_col), shingle).alias("fingerprint")))
-    kinds = settled(prints.groupBy("fingerprint").agg(F.min(id_col).alias("least")))
-    shards = kinds.select(F.explode(_keys(F.col("fingerprint"))).alias("shard"), "fingerprint")
-    links = shards.repartition("shard").sortWithinPartitions("shard").mapInArrow(_links(max_bits), "a long, b long")
-    roots = connected_components(links)
-    rooted = kinds.join(roots, F.col("fingerprint") == F.col("node"), "left") \
-        .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    of_print = rooted.join(named, "root").select(F.col("fingerprint").alias("_print"), "component_id")
-    return prints.join(of_print, F.col("fingerprint") == F.col("_print"), "left").drop("_print")
+    return _with_least(prints, id_col, max_bits).withColumnRenamed("least", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without their near duplicates: of each component, the one with the least id stays."""
-    found = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    rest = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_other")).distinct()
-    return docs.join(rest, F.col(id_col) == F.col("_other"), "left_anti")
+    """The documents without their near duplicates: of each component, one row stays.
+
+    It is the one with the least id, null ids last; among texts that share this id, the one with the least hash. Of rows that
+    repeat both id and text, any one stays.
+    """
+    row = F.struct(F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("text"))
+    prints = settled(docs.select(row.alias("_row"), fingerprints(F.col(text_col), shingle).alias("fingerprint")))
+    rows = settled(_with_least(prints, "_row", max_bits).groupBy("_row").agg((F.min("least") == F.col("_row")).alias("stays"), F.count("*").alias("n")))
+    marked = docs.withColumn("_row", row)
+    once = marked.join(rows.where("not stays or n > 1").select("_row"), "_row", "left_anti")
+    repeated = rows.where("stays and n > 1").select("_row")
+    if not repeated.isEmpty():
+        once = once.unionByName(marked.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return once.select(docs.columns)

@@ -31,6 +31,19 @@ def test_groups_are_those_of_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_lack(spark):
+    texts = [text for _, text, _ in documents(6, 6)[:6]]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (None, texts[0]),  # a repeated row, a copy and a copy without id
+            (2, texts[1]),  # shares its id with a copy
+            (None, texts[2]), (None, texts[2]), (None, texts[3]),
+            (4, texts[4]), (4, texts[5]), (3, texts[5])]
+    docs = spark.createDataFrame([(*row, "en") for row in rows], SCHEMA)
+    kept = one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((row.doc_id or 0, row.text) for row in kept.collect())) == \
+        sorted([(1, texts[0]), (2, texts[1]), (0, texts[2]), (0, texts[3]), (4, texts[4]), (3, texts[5])])
+
+
 def test_fingerprint_by_hand():
     from xxhash import xxh64_intdigest
     hashes = [xxh64_intdigest(x.encode(), 42) for x in ("one two three", "two three Éa")]
