@@ -2,7 +2,8 @@
 
 A text is cut by a pattern, and merges happen only within its matches. So a long text can be encoded piece by
 piece if it is split where a match must start: between a character that isn't white space and a blank or line end.
-No match of the pattern holds that pair, and none looks back.
+No match of the pattern holds that pair, and none looks back. A very long stretch of white space offers no such place. All of it but its last
+character is one match, so it is merged by itself.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Characters of a text that are encoded at a time.
 PIECE = 200_000
 SAFE_SPLIT = re.compile(r"(?<=\S)[ \n]")
+#: White space as the pattern knows it, which leaves out four control characters that Python counts.
+LONG_BLANK = re.compile(rf"[^\S\x1c-\x1f]{{{PIECE // 2},}}")
 
 
 def rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
@@ -33,7 +36,7 @@ def rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN):
     """The tiktoken encoding of a rank file, without special tokens; built once per process."""
     import tiktoken
@@ -52,8 +55,14 @@ def pieces(text: str, size: int = PIECE) -> Iterator[str]:
 
 def encode(text: str, ranks: bytes) -> np.ndarray:
     """Token ids of a whole text."""
-    of = encoding(ranks).encode_to_numpy
-    return np.concatenate([of(piece, disallowed_special=()) for piece in pieces(text)]).astype(np.int32)
+    parts, start = [], 0
+    for blank in LONG_BLANK.finditer(text) if len(text) > PIECE // 2 else ():
+        end = blank.end() - (blank.end() < len(text))  # the last blank belongs to what follows
+        parts += [(encoding(ranks), piece) for piece in pieces(text[start:blank.start()])]
+        parts.append((encoding(ranks, r"\s+"), text[blank.start():end]))
+        start = end
+    parts += [(encoding(ranks), piece) for piece in pieces(text[start:])]
+    return np.concatenate([by.encode_to_numpy(piece, disallowed_special=()) for by, piece in parts]).astype(np.int32)
 
 
 def codec(spark, ranks: bytes) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
