@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsignals.llm import byte_bpe, chat_trees, line_crf
+from marketsignals.llm import byte_bpe, chat_trees, line_crf, secret_scan
 from marketsignals.llm.decontaminate import find_leaks
 from marketsignals.llm.line_rules import clean_lines
 from marketsignals.llm.sharding import shard_documents
 from marketsignals.llm.simhash import near_duplicates
+from marketsignals.llm.storage import settled
 from marketsignals.llm.suffix_dedup import drop_seen_strings
+from marketsignals.llm.token_alignment import align_tokenizers
 from marketsignals.llm.url_filter import DEFAULT_RULES, filter_urls, site_rule
+from marketsignals.llm.vector_codes import compress_vectors
 from marketsignals.llm.window_dedup import drop_repeated_passages
 
 SHARDS = 24
@@ -110,3 +113,31 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of test items in documents, with their scores."""
     return find_leaks(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in each document: how many each rule finds, and all spans, with those that only the trained network finds."""
+    docs = read(spark, sf_dir, "documents")
+    spans = secret_scan.find_secrets(F.col("text"), secret_scan.train(docs))
+
+    def joined(some):
+        return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_rule = F.filter("spans", lambda s: s["kind"] != secret_scan.LEARNED)
+    counts = (F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.RULES)
+    return docs.select("doc_id", spans.alias("spans")).select("doc_id", *counts, F.sha2(joined(by_rule), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens correspond between two tokenizers, and how common their id pairs are in the corpus."""
+    return align_tokenizers(read(spark, sf_dir, "documents"), tokenizer_dir) \
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, with what they lose for each vector and for each label."""
+    coded, books = compress_vectors(read(spark, sf_dir, "embeddings"), keep=("label",))
+    coded = settled(coded)
+    lost = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(lost, F.col("label").eqNullSafe(F.col("_label"))) \
+        .select("vec_id", "code", "error", "label_error", F.sha2(F.lit(books.text()), 256).alias("codebooks_sha256"))
