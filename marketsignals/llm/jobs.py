@@ -99,7 +99,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 
 def unique_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without passages that occur more than once."""
-    words = F.regexp_replace(F.regexp_replace(F.col("cut.kept").cast("string"), r"[\x20\x09-\x0D]+", " "), "^ | $", "")
+    words = F.regexp_replace(F.regexp_replace(F.col("cut.kept").cast("string"), r"[\x20\x09-\x0D]+", " "), r"^ | \z", "")
     return drop_repeated_passages(read(spark, sf_dir, "documents").select("doc_id", "text")) \
         .select("doc_id", F.col("cut.n_symbols").alias("n_words"), "cut.n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
