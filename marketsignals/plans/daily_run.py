@@ -63,7 +63,7 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_RUN_D
     landed = landed_version(spark, [inp.path("prediction_log")])
     st = _Stages(spark, root, f"{as_of.isoformat()}-{inp.version()}-{landed}")
 
-    prices = st.run("prices", inp.prices, schema=bars_src.PRICES_SCHEMA)
+    prices = st.run("prices", inp.landed_prices, schema=bars_src.PRICES_SCHEMA)
 
     news_table = st.table("news")
     if news_table.latest_commit(st.tag) is None:

@@ -64,6 +64,13 @@ class Inputs:
     def prices(self) -> DataFrame:
         return bars_src.land_prices(self.bars(), self.as_of, self.days)
 
+    def landed_prices(self) -> DataFrame:
+        """The prices, or an error if the window holds none: a broken download must not
+        replace the tables of earlier runs."""
+        if bars_src.in_window(self.bars(), self.as_of, self.days).isEmpty():
+            raise RuntimeError("no bars from {} up to {}".format(*self.bounds))
+        return self.prices()
+
     def context(self) -> DataFrame:
         return quotes_src.context_by_date(self.panel())
 

@@ -30,10 +30,9 @@ def ingest_vendor_bars(spark: SparkSession, data_dir: str, as_of: dt.date = DEFA
     ``[as_of - days, as_of)``. Fails, writing nothing, when the window is empty;
     otherwise writes a new version of the prices table and returns it read back."""
     inp = Inputs(spark, data_dir, as_of, days)
-    if bars_src.in_window(inp.bars(), as_of, days).isEmpty():
-        raise RuntimeError("no bars from {} up to {}".format(*inp.bounds))
+    prices = inp.landed_prices()
     root = out_root or store_root(spark, data_dir, as_of, days)
-    return table(spark, root, "prices").write(inp.prices(), tag=as_of.isoformat(),
+    return table(spark, root, "prices").write(prices, tag=as_of.isoformat(),
                                                schema=bars_src.PRICES_SCHEMA)
 
 
@@ -92,16 +91,16 @@ def latest_vol_class(spark: SparkSession, data_dir: str) -> DataFrame:
                          volatility_class(F.col("vol_20")).alias("vol_class"))
 
 
-def coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """First date, last date and rows of every price series and context ticker.
 
-    Fails when a requested series has no rows.
+    Fails when there are no prices, or no rows of a requested context series.
     """
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, as_of)
     panel = inp.panel()
     tickers = [f.name for f in panel.schema["close"].dataType.fields]
     quotes_src.check_tickers(panel, quotes_src.REQUESTED_TICKERS)
-    bars_cov = sel.coverage(inp.prices(), "symbol").select(
+    bars_cov = sel.coverage(inp.landed_prices(), "symbol").select(
         F.lit("bars").alias("series_type"), F.col("symbol").alias("name"),
         "first_date", "last_date", "n_rows")
     long = panel.select(F.to_date("quote_date").alias("date"), F.inline(F.array(*[

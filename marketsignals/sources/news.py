@@ -83,11 +83,21 @@ def parse_score(text: Column) -> Column:
 
 
 def _has_key(body: Column, key: str) -> Column:
-    """Top-level key test. The substring guard skips the second parse for the
-    bodies that cannot hold the key."""
-    return F.coalesce(
-        F.when(F.instr(body, f'"{key}"') > 0, F.array_contains(F.json_object_keys(body), key)),
-        F.lit(False))
+    """Top-level key test. The text search skips the second parse for bodies that
+    can't hold the key; with a backslash, a key can be spelt in many ways."""
+    possible = (F.instr(body, f'"{key}"') > 0) | F.contains(body, F.lit("\\"))
+    return F.coalesce(F.when(possible, F.array_contains(F.json_object_keys(body), key)), F.lit(False))
+
+
+def _only_value(body: Column) -> Column:
+    """``body`` if it holds one JSON value and nothing else, otherwise null.
+
+    JSON functions stop reading where the first value ends. Text after it shows once the body is put into an
+    array and into an object: no text can end both.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))) == 1
+    return F.when(in_array & in_object, body)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -96,6 +106,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``items`` is an array of structs with the item's position, its parsed time
     and its raw text fields. This is a narrow projection: no shuffle.
     """
+    responses = responses.select("response_id", "fetched_at", _only_value(F.col("body")).alias("body"))
     body = F.col("body")
     feed = F.from_json(body, BODY_SCHEMA, {"allowSingleQuotes": "false"}).getField("feed")
     parsed = responses.select(

@@ -51,6 +51,14 @@ EXACT_CSV_OPTIONS = {
 }
 
 
+def csv_text(df: DataFrame, written: bool) -> DataFrame:
+    """Tell texts that look like the null mark, ``\\N`` after any number of backslashes, from nulls: they are
+    written with one backslash more, and lose it when read."""
+    pattern, instead = (r"^(\\+N)\z", r"\\$1") if written else (r"^\\(\\+N)\z", "$1")
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), pattern, instead) for c in texts})
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system the session uses
     (local disk, HDFS or an object store alike)."""
@@ -110,7 +118,8 @@ class VersionedTable:
             reader = reader.schema(schema)
         if options:
             reader = reader.options(**options)
-        return reader.load(commit["path"])
+        found = reader.load(commit["path"])
+        return csv_text(found, written=False) if commit["format"] == "csv" else found
 
     def write(self, df: DataFrame, tag: str = "", fmt: str = "parquet",
               options: dict | None = None, schema: T.StructType | None = None,
@@ -120,7 +129,7 @@ class VersionedTable:
         version = 1 if last is None else last["version"] + 1
         path = f"{self.path}/v{version:06d}"
         obs = Observation(f"rows_{self.name}_{version}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        observed = (csv_text(df, written=True) if fmt == "csv" else df).observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode("overwrite").format(fmt)
         if options:
             writer = writer.options(**options)
@@ -131,7 +140,7 @@ class VersionedTable:
         reader = self.spark.read.format(fmt).schema(schema or df.schema)
         if options:
             reader = reader.options(**options)
-        back = reader.load(path)
+        back = csv_text(reader.load(path), written=False) if fmt == "csv" else reader.load(path)
         found = back.count()
         if found != rows:
             raise RuntimeError(f"{self.name}: wrote {rows} rows but read back {found}")

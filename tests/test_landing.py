@@ -6,7 +6,10 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from marketsignals.plans import prices
+from marketsignals.plans.daily_run import daily_run
 from marketsignals.sources import bars, news
+from marketsignals.sources.tables import EXACT_CSV_OPTIONS, path_exists, table
 
 
 @pytest.fixture(params=["UTC", "America/New_York", "Asia/Tokyo"])
@@ -28,7 +31,10 @@ def test_price_window_is_the_same_in_any_zone(spark, zone):
 
 @pytest.mark.parametrize("body, status, items", [
     ('{"feed":{"a":1}}', "no_usable_items", None), ('{"feed":"x"}', "no_usable_items", None), ('{"feed":null}', "no_feed", None), ("{}", "no_feed", None),
-    ("{'feed':[]}", "no_feed", None), ('{"feed":[]}', "no_usable_items", 0), ('{"feed":"x"', "no_feed", None), ('{"Note":"x","feed":[]}', "rate_limited", 0)])
+    ("{'feed':[]}", "no_feed", None), ('{"feed":[]}', "no_usable_items", 0), ('{"feed":"x"', "no_feed", None), ('{"Note":"x","feed":[]}', "rate_limited", 0),
+    ('{"N\\u006fte":"x"}', "rate_limited", None), ('{"a":"\\\\","feed":[]}', "no_usable_items", 0), (' {"feed":[]}\n', "no_usable_items", 0),
+    ('{"feed":[]} <html>', "no_feed", None), ('{"feed":[]}]', "no_feed", None), ('{"feed":[]}}', "no_feed", None), ('{"feed":[]},{}', "no_feed", None),
+    ('{"Note":"x"} {}', "no_feed", None), ('[{"feed":[]}]', "no_feed", None), ("", "no_feed", None)])
 def test_status_of_a_payload(spark, body, status, items):
     rows = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), body)], "response_id long, fetched_at timestamp, body string")
     assert tuple(news.classify_payloads(rows).first()) == (1, status, items)
@@ -39,3 +45,22 @@ def test_times_and_scores_allow_no_line_end(spark):
     found = spark.createDataFrame([(text,) for text in texts], "x string").select(news.parse_time(F.col("x")).isNotNull(), news.parse_score(F.col("x"))).collect()
     assert [row[0] for row in found] == [True, False, False, False, False]
     assert [row[1] for row in found] == [None, None, None, 0.25, None]
+
+
+def test_an_empty_price_window_fails_and_writes_nothing(spark, sf0001, scratch):
+    early = dt.date(1990, 1, 1)
+    for job in (daily_run, prices.ingest_vendor_bars):
+        with pytest.raises(RuntimeError, match="no bars"):
+            job(spark, sf0001, early, out_root=scratch)
+    with pytest.raises(RuntimeError, match="no bars"):
+        prices.coverage(spark, sf0001, early)
+    assert not path_exists(spark, f"{scratch}/prices")
+
+
+def test_texts_that_look_like_a_csv_null_stay_texts(spark, scratch):
+    texts = ["\\N", "\\\\N", None, "", "N", "a\\N", "\\N\n", "\\"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    exchanged = table(spark, scratch, "texts")
+    back = exchanged.write(df, fmt="csv", options=EXACT_CSV_OPTIONS)
+    for found in (back, exchanged.read(schema=df.schema, options=EXACT_CSV_OPTIONS)):
+        assert [row.text for row in found.orderBy("id").collect()] == texts
