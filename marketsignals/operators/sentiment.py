@@ -134,3 +134,19 @@ def rolling_sentiment(df: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
         "macro_sent_mean_5d": full_frame(F.avg, "macro_sent_mean", window),
         "gold_sent_mean_5d": full_frame(F.avg, "gold_sent_mean", window),
     })
+
+
+def sentiment_cube(articles: DataFrame) -> DataFrame:
+    """Articles, days and mean score for every choice of source, topic and month, with all totals.
+
+    Takes distinct articles with ``is_topic``. A dimension that is summed over is null and has its ``all_`` flag set, which tells it
+    from articles without a source. Articles are first summed up per source, topic and day, on the map side. Only these few
+    rows are repeated for the eight groupings, and their days can be counted without looking at articles again.
+    """
+    score = F.col("overall_sentiment_score")
+    daily = articles.groupBy("source", "is_topic", F.to_date("published_at").alias("day")) \
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(score).alias("total"), F.count(score).alias("scored"))
+    flags = {"all_sources": "source", "all_topics": "is_topic", "all_months": "month"}
+    return (daily.withColumn("month", F.trunc("day", "month")).cube("source", "is_topic", "month")
+            .agg(*(F.grouping(column).cast("int").alias(flag_) for flag_, column in flags.items()), F.sum("n").alias("n_articles"),
+                 F.count_distinct("day").alias("n_days"), F.try_divide(F.sum("total"), F.sum("scored")).alias("sent_mean")))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from marketsignals.operators import episodes
 from marketsignals.operators import sentiment as sent
 from marketsignals.plans.inputs import Inputs
 from marketsignals.sources import news as news_src
@@ -113,3 +114,14 @@ def csv_round_trip(spark: SparkSession, data_dir: str, out_root: str | None = No
     articles = Inputs(spark, data_dir).articles(keep_fetched_at=False)
     return table(spark, root, "news_csv").write(
         articles, fmt="csv", options=EXACT_CSV_OPTIONS, schema=news_src.ARTICLE_SCHEMA)
+
+
+def news_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of topic news, which daily averages cut at midnight."""
+    tagged = sent.tag_topic(Inputs(spark, data_dir).unique_articles())
+    return episodes.bursts(tagged.where("is_topic = 1"))
+
+
+def sentiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles and mean score by source, topic and month with every subtotal."""
+    return sent.sentiment_cube(sent.tag_topic(Inputs(spark, data_dir).unique_articles()))

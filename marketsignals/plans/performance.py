@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from marketsignals.functions import sizing as sz
 from marketsignals.functions.columns import flag, is_finite, trailing
 from marketsignals.functions.labels import conviction_class
+from marketsignals.operators import bootstrap, episodes
 from marketsignals.operators import ledger as led
-from marketsignals.operators.metrics import TRADING_DAYS
+from marketsignals.operators.metrics import TRADING_DAYS, validation_stats
 from marketsignals.plans import ledgers as jobs
 from marketsignals.plans import signals as sig
 from marketsignals.plans.features import MODEL_INPUTS
 from marketsignals.plans.inputs import Inputs
+from marketsignals.session import checkpoint_dir
 
 KEY = ["symbol", "date"]
 REGIMES = ["regime_high_vol", "regime_dxy_weak", "regime_fed_easing"]
@@ -145,3 +147,17 @@ def conviction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which model inputs inform about the five-day return, and in which direction."""
     return rank_correlation_of(Inputs(spark, data_dir).features())
+
+
+def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loss period of the live strategy with its peak, low and recovery."""
+    return episodes.drawdown_episodes(led.drawdown(jobs.live_ledger(spark, data_dir)))
+
+
+def sharpe_interval(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Confidence interval of each backtest Sharpe ratio, to tell an edge from luck."""
+    inp = Inputs(spark, data_dir)
+    checkpoint_dir(spark)
+    # Two passes over one small row per logged day; the feature plan beneath runs once.
+    ledger = jobs.validation_ledger_of(inp.latest_log(), inp.features()).select(*KEY, "net_pnl").checkpoint()
+    return bootstrap.sharpe_interval(ledger, validation_stats(ledger), seed)

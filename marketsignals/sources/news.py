@@ -100,17 +100,17 @@ def _only_value(body: Column) -> Column:
     return F.when(in_array & in_object, body)
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """One row per response: status, item count and the parsed feed items.
+def parse_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per response: status, item count, the parsed feed items and the columns to ``keep``.
 
     ``items`` is an array of structs with the item's position, its parsed time
     and its raw text fields. This is a narrow projection: no shuffle.
     """
-    responses = responses.select("response_id", "fetched_at", _only_value(F.col("body")).alias("body"))
+    responses = responses.select("response_id", "fetched_at", *keep, _only_value(F.col("body")).alias("body"))
     body = F.col("body")
     feed = F.from_json(body, BODY_SCHEMA, {"allowSingleQuotes": "false"}).getField("feed")
     parsed = responses.select(
-        "response_id", "fetched_at",
+        "response_id", "fetched_at", *keep,
         _has_key(body, "Note").alias("_note"),
         _has_key(body, "Error Message").alias("_error"),
         feed.alias("_feed"),
@@ -128,7 +128,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             x["item_index"].alias("item_index"),
             parse_time(x["item"]["time_published"]).alias("published_at"),
             x["item"].alias("item")))
-    with_items = parsed.select("response_id", "fetched_at", "_note", "_error", "_feed", "_other_feed",
+    with_items = parsed.select("response_id", "fetched_at", *keep, "_note", "_error", "_feed", "_other_feed",
                                items.alias("items"))
     usable = F.exists(F.col("items"), lambda x: x["published_at"].isNotNull())
     status = (F.when(F.col("_note"), F.lit(RATE_LIMITED))
@@ -137,7 +137,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
               .when(~F.coalesce(usable, F.lit(False)), F.lit(NO_USABLE_ITEMS))
               .otherwise(F.lit(OK)))
     return with_items.select(
-        "response_id", "fetched_at",
+        "response_id", "fetched_at", *keep,
         status.alias("status"),
         F.when(F.col("_feed").isNotNull(), F.size("_feed")).cast("int").alias("n_items"),
         "items",

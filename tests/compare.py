@@ -29,7 +29,7 @@ def _norm(v):
         except (ValueError, AttributeError):
             pass
     if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
+        v = (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).to_pydatetime()
     if hasattr(v, "date") and callable(v.date) and type(v).__name__ in ("datetime", "Timestamp") and v.hour == 0 and v.minute == 0 and v.second == 0 and v.microsecond == 0:
         return v.date()
     return v
