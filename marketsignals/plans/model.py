@@ -108,7 +108,8 @@ def without_embargoed(split: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def save_ensemble(ens: mdl.CalibratedEnsemble, path: str) -> None:
-    ens.base.write().overwrite().save(f"{path}/base")
+    if ens.base is not None:
+        ens.base.write().overwrite().save(f"{path}/base")
     for i, (model, iso) in enumerate(ens.folds):
         model.write().overwrite().save(f"{path}/fold{i}/model")
         iso.write().overwrite().save(f"{path}/fold{i}/isotonic")
