@@ -68,23 +68,22 @@ def daily_macro_sentiment(articles: DataFrame) -> DataFrame:
             .agg(*_stats(F.col("overall_sentiment_score"), "macro_sent")))
 
 
-def topic_sentiment(articles: DataFrame, keywords=TOPIC_KEYWORDS) -> DataFrame:
-    """The same statistics over topic articles only, for days that have one."""
-    topical = articles.where(topic_match(F.col("title"), F.col("summary"), keywords))
-    return (topical.groupBy(F.to_date("published_at").alias("date"))
+def topic_sentiment(articles: DataFrame) -> DataFrame:
+    """The same statistics over topic articles only, for days that have one. Needs ``is_topic``."""
+    return (articles.where("is_topic = 1").groupBy(F.to_date("published_at").alias("date"))
             .agg(*_stats(F.col("overall_sentiment_score"), "gold_sent")))
 
 
 def unique_scores(articles: DataFrame, keywords=TOPIC_KEYWORDS) -> DataFrame:
-    """``published_at``, score and ``is_topic`` of each distinct article.
+    """``published_at``, score, ``is_topic`` and source of each distinct article.
 
-    The same survivors as :func:`dedupe_articles`, but what is shuffled is one
-    score, one flag and a digest of the title for each copy, not its text.
+    The same survivors as :func:`dedupe_articles`, but what is shuffled is a few
+    short values and a digest of the title for each copy, not its text.
     """
     order = F.struct("fetched_at", "response_id", -F.col("item_index"))
     scored = tag_topic(articles, keywords).withColumn("_title", F.unhex(F.sha2("title", 256)))
     return (scored.groupBy("url", "published_at", "_title")
-            .agg(F.max_by(F.struct("overall_sentiment_score", "is_topic"), order).alias("a"))
+            .agg(F.max_by(F.struct("overall_sentiment_score", "is_topic", "source"), order).alias("a"))
             .select("published_at", "a.*"))
 
 

@@ -80,6 +80,9 @@ class Inputs:
     def unique_articles(self) -> DataFrame:
         return sent.dedupe_articles(self.articles(keep_fetched_at=True))
 
+    def unique_scores(self) -> DataFrame:
+        return sent.unique_scores(self.articles(keep_fetched_at=True))
+
     def sentiment(self) -> DataFrame:
         return sent.sentiment_table(self.articles(keep_fetched_at=True))
 

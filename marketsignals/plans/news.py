@@ -71,12 +71,12 @@ def dedupe_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_macro_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: mean, sample deviation and count of all articles' scores."""
-    return sent.daily_macro_sentiment(Inputs(spark, data_dir).unique_articles())
+    return sent.daily_macro_sentiment(Inputs(spark, data_dir).unique_scores())
 
 
 def topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day with a topic article: the same statistics over topic articles."""
-    return sent.topic_sentiment(Inputs(spark, data_dir).unique_articles())
+    return sent.topic_sentiment(Inputs(spark, data_dir).unique_scores())
 
 
 def build_sentiment_table(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -118,10 +118,9 @@ def csv_round_trip(spark: SparkSession, data_dir: str, out_root: str | None = No
 
 def news_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of topic news, which daily averages cut at midnight."""
-    tagged = sent.tag_topic(Inputs(spark, data_dir).unique_articles())
-    return episodes.bursts(tagged.where("is_topic = 1"))
+    return episodes.bursts(Inputs(spark, data_dir).unique_scores().where("is_topic = 1"))
 
 
 def sentiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and mean score by source, topic and month with every subtotal."""
-    return sent.sentiment_cube(sent.tag_topic(Inputs(spark, data_dir).unique_articles()))
+    return sent.sentiment_cube(Inputs(spark, data_dir).unique_scores())

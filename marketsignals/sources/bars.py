@@ -63,11 +63,11 @@ def in_window(bars: DataFrame, as_of: dt.date, days: int = HISTORY_DAYS) -> Data
 def land_prices(bars: DataFrame, as_of: dt.date, days: int = HISTORY_DAYS) -> DataFrame:
     """One row per ``(symbol, date)`` inside the window, the latest landed copy.
 
-    Duplicates collapse in a grouped ``max_by``, which combines copies on the map
-    side before the shuffle, so a heavily repeated key never lands whole in one
-    task. NaN prices become null; nothing else is changed or dropped.
+    Rows are partitioned by symbol, and copies collapse there: everything that follows
+    works on one symbol's history at a time, so price rows are shuffled just once. NaN prices
+    become null; nothing else is changed or dropped.
     """
-    latest = (in_window(bars, as_of, days)
+    latest = (in_window(bars, as_of, days).repartition("symbol")
               .groupBy("symbol", F.to_date("bar_date").alias("date"))
               .agg(F.max_by(F.struct(*PRICE_COLUMNS),
                             F.struct("landed_at", "bar_date")).alias("bar")))
