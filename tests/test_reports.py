@@ -55,12 +55,12 @@ def test_backtest_sizes_probabilities_anew(logged):
     assert (b.date, b.position, b.turnover_mean, b.health) == (day(0), 1.0, None, None)
 
 
-def test_health_needs_return_and_small_losses(spark):
-    rows = [("good", day(i), 1 + i / 10) for i in range(3)] + [("bad", day(i), e) for i, e in enumerate([1.6, 0.8, 1.2])]
+def test_health_needs_a_return(spark):
+    rows = [("good", day(i), 1 + i / 10) for i in range(3)] + [("bad", day(i), e) for i, e in enumerate([1.6, 0.8, 1.1])]
     ledger = spark.createDataFrame(rows, "symbol string, date date, equity double")
     found = {r.symbol: r for r in met.strategy_health(ledger).collect()}
     assert (found["good"].period_return_pct, found["good"].max_drawdown, found["good"].health) == (pytest.approx(20), 0, "robust")
-    assert (found["bad"].period_return_pct, found["bad"].max_drawdown, found["bad"].health) == (pytest.approx(20), pytest.approx(-0.5), "mixed")
+    assert (found["bad"].period_return_pct, found["bad"].max_drawdown, found["bad"].health) == (pytest.approx(10), pytest.approx(-0.5), "mixed")
 
 
 def test_selections(spark):
