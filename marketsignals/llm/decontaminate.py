@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,18 +56,24 @@ def best_sum(gains: np.ndarray) -> int:
     return int((sums - np.minimum.accumulate(sums)).max())
 
 
-def most_score(item: np.ndarray, passage: np.ndarray) -> int:
+def most_score(known: set[int], passage: list[int]) -> int:
     """A bound on the score of any alignment: all words that the item has match, all others cost."""
-    known = np.sort(item)
-    same = known[np.minimum(np.searchsorted(known, passage), len(known) - 1)] == passage
-    return best_sum(np.where(same, MATCH, MISS))
+    best = now = 0
+    for word in passage:  # most passages have a few dozen words, too few for NumPy to pay off
+        if word in known:
+            now += MATCH
+            if now > best:
+                best = now
+        elif now:
+            now = now + MISS if now > -MISS else 0
+    return best
 
 
 class Seeds:
     """Words of a block of items, to look up in documents."""
 
-    def __init__(self, items: list[np.ndarray]):
-        sizes = [len(x) if len(x) >= LEAST_WORDS else 0 for x in items]
+    def __init__(self, items: list[np.ndarray], least_words: int = LEAST_WORDS):
+        sizes = [len(x) if len(x) >= least_words else 0 for x in items]
         self.item = np.repeat(np.arange(len(items)), sizes)
         self.place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)])
         self._index(np.concatenate([np.zeros(0, np.uint64), *(x[:size] for x, size in zip(items, sizes))]))
@@ -111,19 +118,24 @@ class Seeds:
         at, which = self.found(words)
         times = self.first[which + 1] - self.first[which]
         seed = np.repeat(self.first[which] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        items, n = np.unique(self.item[np.unique(seed)], return_counts=True)
-        starts = np.repeat(at, times) - self.place[seed]
-        for item in items[n >= self.enough[items]].tolist():
-            places = np.sort(starts[self.item[seed] == item])
-            first, last = places[:len(places) - self.enough[item] + 1], places[self.enough[item] - 1:]
-            if len(close := first[last - first <= self.slack[item]]):
-                yield item, close.tolist()
+        items, starts = self.item[seed], np.repeat(at, times) - self.place[seed]
+        order = np.lexsort((starts, items))
+        items, starts = items[order], starts[order]
+        # The last of enough seeds, counted from each one, belongs to the same item and isn't far away.
+        last = np.arange(len(items)) + self.enough[items] - 1
+        inside = np.flatnonzero(last < len(items))
+        last = last[inside]
+        close = inside[(items[last] == items[inside]) & (starts[last] - starts[inside] <= self.slack[items[inside]])]
+        found, first = np.unique(items[close], return_index=True)
+        for item, places in zip(found.tolist(), np.split(starts[close], first[1:])):
+            yield item, places.tolist()
 
 
 def _leaks(words: np.ndarray, seeds: Seeds, items: list[np.ndarray], least_score: float) -> Iterator[tuple[int, float, int, int]]:
     """(item, score, first word, end) of each item's best passage in a document."""
     for which, places in seeds.near(words):
         item, best = items[which], None
+        known = set(item.tolist())
         whole = MATCH * len(item)
         slack = int(seeds.slack[which])
         reach = len(item) + slack
@@ -131,7 +143,7 @@ def _leaks(words: np.ndarray, seeds: Seeds, items: list[np.ndarray], least_score
         for first, end in zip(cuts, cuts[1:]):
             lo = max(0, places[first] - slack)
             passage = words[lo:places[end - 1] + reach]
-            if most_score(item, passage) / whole < least_score:
+            if most_score(known, passage.tolist()) / whole < least_score:
                 continue
             score, i, j = align(item, passage)
             share = score / whole
@@ -142,29 +154,22 @@ def _leaks(words: np.ndarray, seeds: Seeds, items: list[np.ndarray], least_score
             yield which, *best
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """(doc_id, item_id, score, first_word, end_word): the best passage for each
-    document and test item that scores ``least_score`` or more.
-
-    Items of fewer than three words, empty and null ones are never found; equal items are each reported. Rows
-    that repeat a document are each reported. Ids are integers and may be null. No items or no documents give an empty result.
-    """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+def _blocks(docs: DataFrame, items: DataFrame, text_col: str, item_col: str, item_text_col: str, least_score: float, least_words: int) -> Iterator[Broadcast]:
+    """Seeds, texts and ids of the items, in blocks that fit into every task."""
+    texts = docs.select(F.col(text_col).cast("string").alias("text"))
     tests = items.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).cast("string").alias("text"))
     blocks = max(1, math.ceil((tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BLOCK_BYTES))
-    found = None
     for block in range(blocks):
         rows = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        part = _search(spark, texts, [r.item_id for r in rows], [words_of(r.text) for r in rows], least_score)
-        found = part if found is None else found.union(part)
-    return found
+        words = [words_of(row.text) for row in rows]
+        seeds = Seeds(words, least_words)
+        seeds.rarest(_counts(texts, seeds), least_score)
+        yield docs.sparkSession.sparkContext.broadcast((seeds, words, [row.item_id for row in rows]))
 
 
-def _search(spark, texts: DataFrame, ids: list[int | None], items: list[np.ndarray], least_score: float) -> DataFrame:
-    seeds = Seeds(items)
-    everywhere = spark.sparkContext.broadcast(seeds)
+def _counts(texts: DataFrame, seeds: Seeds) -> np.ndarray:
+    """How often the corpus has each seed."""
+    everywhere = texts.sparkSession.sparkContext.broadcast(seeds)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(everywhere.value.words), np.int64)
@@ -175,11 +180,27 @@ def _search(spark, texts: DataFrame, ids: list[int | None], items: list[np.ndarr
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["seed", "n"])
 
     counts = np.zeros(len(seeds.words), np.int64)
-    for seed, n in texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect():
+    for seed, n in texts.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect():
         counts[seed] = n
-    seeds.rarest(counts, least_score)
-    shared = spark.sparkContext.broadcast((seeds, items, ids))
+    return counts
 
+
+def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE, id_col: str = "doc_id", text_col: str = "text",
+               item_col: str = "item_id", item_text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """(doc_id, item_id, score, first_word, end_word): the best passage for each
+    document and test item that scores ``least_score`` or more.
+
+    Items of fewer than ``least_words`` words, empty and null ones are never found; equal items are each reported. Rows
+    that repeat a document are each reported. Ids are integers and may be null. No items or no documents give an empty result.
+    """
+    texts, found = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")), None
+    for shared in _blocks(docs, items, text_col, item_col, item_text_col, least_score, least_words):
+        part = texts.mapInArrow(_search(shared, least_score), "doc_id long, item_id long, score double, first_word long, end_word long")
+        found = part if found is None else found.union(part)
+    return found
+
+
+def _search(shared: Broadcast, least_score: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds, items, ids = shared.value
         for batch in batches:
@@ -188,11 +209,21 @@ def _search(spark, texts: DataFrame, ids: list[int | None], items: list[np.ndarr
             columns = zip(*rows) if rows else [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "item_id", "score", "first_word", "end_word"])
+    return search
+
 
-    return texts.mapInArrow(search, "doc_id long, item_id long, score double, first_word long, end_word long")
+def without_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE, text_col: str = "text", item_col: str = "item_id",
+                  item_text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """The rows of ``docs`` whose text holds no passage of a test item. Each row is judged by itself, whatever its id; null and empty texts stay."""
+    kept = docs
+    for shared in _blocks(docs, items, text_col, item_col, item_text_col, least_score, least_words):
+        kept = kept.where(_is_clean(shared, least_score)(F.col(text_col).cast("string")))
+    return kept
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """The documents that hold no passage of a test item. Documents without an id stay."""
-    leaked = find_leaks(docs, items, least_score).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("_leaked"), "left_anti")
+def _is_clean(shared: Broadcast, least_score: float):
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        seeds, items, _ = shared.value
+        return pa.array([next(_leaks(words_of(text), seeds, items, least_score), None) is None for text in texts.to_pylist()], pa.bool_())
+    return is_clean

@@ -17,20 +17,14 @@ from marketsignals.llm.simhash import near_duplicates
 from marketsignals.llm.storage import settled
 from marketsignals.llm.suffix_dedup import drop_seen_strings
 from marketsignals.llm.token_alignment import align_tokenizers
-from marketsignals.llm.url_filter import DEFAULT_RULES, filter_urls, site_rule
+from marketsignals.llm.url_filter import default_rules, filter_urls, listed, sites
 from marketsignals.llm.vector_codes import compress_vectors
 from marketsignals.llm.window_dedup import drop_repeated_passages
 
 SHARDS = 24
 
 #: Sites whose verdict is fixed, whatever the words in their urls.
-SITE_RULES = (
-    site_rule("allow", "com/"),
-    site_rule("block", "example.com/en/"),
-    site_rule("allow", "www.example.com/en/"),
-    site_rule("block", "net/es/"),
-    site_rule("block", "net/fr/"),
-)
+SITE_RULES = sites("allow", "com/", "www.example.com/en/") + sites("block", "example.com/en/", "net/es/", "net/fr/")
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -47,7 +41,7 @@ def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's url is allowed, and the site rule that decided."""
     pages = read(spark, sf_dir, "pages").select("page_id", "url")
-    return filter_urls(pages, SITE_RULES + DEFAULT_RULES).select("page_id", "host", "path", "rule", "verdict")
+    return filter_urls(pages, listed(spark, SITE_RULES + default_rules())).select("page_id", "host", "path", "rule", "verdict")
 
 
 def token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

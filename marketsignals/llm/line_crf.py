@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Bounds of the training sample: so many documents, and from each one chain of so many lines.
 SAMPLE, CHAIN = 4000, 64
+#: So many documents follow each other in a training chain, so that the field sees labels change.
+JOINED = 4
 #: Documents below this quality are rejected.
 GOOD = 0.7
 
@@ -87,22 +89,23 @@ class LineField:
         return float(np.clip(np.average(self.marginals(rows), weights=sizes), 0, 1))
 
 
-def fit(chains: list[np.ndarray], good: np.ndarray, steps: int = 300, decay: float = 1e-3) -> LineField:
-    """Fit a field to chains of lines whose lines are all good or all bad.
+def fit(chains: list[np.ndarray], good: list[np.ndarray], steps: int = 300, decay: float = 1e-3) -> LineField:
+    """Fit a field to chains of lines, given which lines are good.
 
     Gradient ascent (Adam) on the mean log-likelihood per chain. All chains move one line at a time, the longest first.
     """
     order = np.argsort([-len(c) for c in chains], kind="stable")
-    chains, good = [chains[i] for i in order], good[order].astype(int)
+    chains, good = [chains[i] for i in order], [good[i] for i in order]
     sizes = np.array([len(c) for c in chains])
     active = [int((sizes > t).sum()) for t in range(sizes[0])]
     features = np.vstack([with_neighbours(c) for c in chains])
     first = np.r_[0, np.cumsum(sizes)[:-1]]
     at = [first[:n] + t for t, n in enumerate(active)]
-    truth = np.repeat(good, sizes)
+    truth = np.concatenate(good).astype(int)
     weights, follow = np.zeros(features.shape[1]), np.zeros((2, 2))
     seen_follow = np.zeros((2, 2))
-    np.add.at(seen_follow, (good, good), sizes - 1)
+    for labels in good:
+        np.add.at(seen_follow, (labels[:-1], labels[1:]), 1)
     state = np.concatenate([weights, follow.ravel()])
     mean, spread = np.zeros_like(state), np.zeros_like(state)
     for step in range(1, steps + 1):
@@ -132,8 +135,9 @@ def fit(chains: list[np.ndarray], good: np.ndarray, steps: int = 300, decay: flo
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample: int = SAMPLE) -> LineField:
     """Fit a field to ``sample`` labelled documents, chosen by a hash of their id.
 
-    All lines of a document take its label (1 is good). Rows without a label or id are left out. Without both kinds of
-    label the field is neutral, and every text scores one half.
+    Lines of a document take its label (1 is good). Chains join the lines of several documents, good and bad ones in the order of the hash, so
+    that labels change within them as they do in a page with an advertisement. Rows without a label or id are left out. Without both kinds
+    of label the field is neutral, and every text scores one half.
     """
     chosen = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_good")).dropna() \
         .orderBy(F.xxhash64("_id"), "_id", "_good").limit(sample)
@@ -146,13 +150,17 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             return rows[start:start + CHAIN].ravel()
         return ids.combine(texts.fillna(""), one)
 
-    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")) \
-        .select("_id", "_good", chain(F.xxhash64("_id").bitwiseAND(F.lit((1 << 31) - 1)), F.col(text_col).cast("string")).alias("looks")).collect()
-    rows.sort(key=lambda row: (row["_id"], row["looks"]))
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).cast("string").alias("_text"))
+    rows = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")) \
+        .select(F.xxhash64("_id").alias("_at"), "_good", chain(F.xxhash64("_id").bitwiseAND(F.lit((1 << 31) - 1)), F.col("_text")).alias("looks")).collect()
+    rows.sort(key=lambda row: (row["_at"], row["looks"]))
     good = np.array([row["_good"] for row in rows])
     if len(set(good.tolist())) < 2:
         return LineField(np.zeros(3 * N + 1), np.zeros((2, 2)))
-    return fit([np.array(row["looks"]).reshape(-1, N) for row in rows], good)
+    looks_of = [np.array(row["looks"]).reshape(-1, N) for row in rows]
+    labels = [np.full(len(lines), label) for lines, label in zip(looks_of, good)]
+    together = [slice(at, at + JOINED) for at in range(0, len(rows), JOINED)]
+    return fit([np.vstack(looks_of[part]) for part in together], [np.concatenate(labels[part]) for part in together])
 
 
 def quality(text: Column, field: LineField) -> Column:

@@ -26,9 +26,14 @@ SYMBOLS = b"#*$%&|<>"
 SEPARATORS = re.compile(r"(?:^|\s)[|>»·•/→]+(?=\s|$)")
 #: Two or more signs that end a word, other than dots, brackets and quotes.
 PILED_MARKS = re.compile(r"[!?#*$%&~=_+^]{2,}(?=\s|$)|[#*$%&~=^](?=\s|$)")
-BOILERPLATE = re.compile(
-    r"\b(?:all rights reserved|cookie policy|privacy policy|terms of (?:use|service)|enable javascript|sign in|log in|subscribe now"
-    r"|click here|read more|share this|licensed under|license, version|creative commons)\b", re.IGNORECASE)
+#: What pages say about themselves rather than their subject, in English, German, French and Spanish.
+PHRASES = (
+    "all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service", "enable javascript", "sign in", "log in", "subscribe now",
+    "click here", "read more", "share this", "licensed under", "license, version", "creative commons",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "cookie-richtlinie", "jetzt anmelden", "jetzt abonnieren", "hier klicken", "weiterlesen",
+    "tous droits réservés", "politique de confidentialité", "conditions d'utilisation", "mentions légales", "se connecter", "abonnez-vous", "cliquez ici", "lire la suite",
+    "todos los derechos reservados", "política de privacidad", "política de cookies", "condiciones de uso", "aviso legal", "iniciar sesión", "suscríbete", "haga clic aquí", "leer más")
+BOILERPLATE = re.compile(rf"\b(?:{'|'.join(map(re.escape, PHRASES))})\b", re.IGNORECASE)
 
 FOUND = ("text string, n_lines long, n_lines_removed long, lost double, n_words long, word_chars long, n_symbols long, "
          "n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean")

@@ -176,9 +176,9 @@ def one_of_each(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BIT
     row = F.struct(F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("text"))
     prints = settled(docs.select(row.alias("_row"), fingerprints(F.col(text_col), shingle).alias("fingerprint")))
     rows = settled(_with_least(prints, "_row", max_bits).groupBy("_row").agg((F.min("least") == F.col("_row")).alias("stays"), F.count("*").alias("n")))
-    marked = docs.withColumn("_row", row)
+    marked = docs.select(F.struct(*docs.columns).alias("_doc"), row.alias("_row"))
     once = marked.join(rows.where("not stays or n > 1").select("_row"), "_row", "left_anti")
     repeated = rows.where("stays and n > 1").select("_row")
     if not repeated.isEmpty():
         once = once.unionByName(marked.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
-    return once.select(docs.columns)
+    return once.select("_doc.*")

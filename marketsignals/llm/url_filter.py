@@ -1,50 +1,53 @@
-"""Filtering of urls by pattern rules, indexed by their rarest token.
+"""Filtering of urls by pattern rules, indexed by their rarest literal word.
 
-Running every rule on every url is slow. But a rule can only fit a url that holds all the
-rule's words. So each rule is filed under the one that fewest urls have. The words of a url fetch its candidate rules, and only
+Running every rule on every url is slow. But a rule can only fit a url that holds the words written out in
+its pattern. So each rule is filed under the one that fewest urls have. The words of a url fetch its candidate rules, and only
 their regular expressions run.
+
+A pattern is searched in host and path together. ``||`` at its start stands for the start of the host or of a parent
+domain, ``*`` for any characters, and ``^`` for one that is neither letter nor digit, or for either end. All else is literal.
 """
 
 from __future__ import annotations
 
-import re
 import string
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words in host names and paths of advertising, gambling, drug and adult sites.
-BLOCKED_WORDS = ("ads", "adult", "bet", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+#: Rules that block advertising, gambling, drug and adult pages by the words in their host or path.
+BLOCKED = ("^ads^", "^adult^", "^bet^", "^bets^", "^casino^", "^pills^", "^poker^", "^porn^", "^spam^", "^viagra^", "^xxx^",
+           "^sponsored^", "^affiliate*/", "^buy-*-online^", "^free-*-download^")
+#: Up to so many rules are sent to all tasks, some 20 MB. More are joined like any table.
+SENT = 100_000
 
 
-@dataclass(frozen=True)
-class Rule:
-    """``verdict`` for urls whose host and path match ``regex``, which implies all ``tokens``. Of several
-    rules that match, the one with the highest ``weight`` decides."""
+def listed(spark: SparkSession, rules: list[tuple[str, str, bool]]) -> DataFrame:
+    """A short list of (verdict, pattern, any_case) as a table of rules."""
+    rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules)) if rules else F.array()
+    return spark.range(1).select(F.inline(rows.cast("array<struct<verdict: string, pattern: string, any_case: boolean>>")))
 
-    verdict: str
-    name: str
-    regex: str
-    weight: int
-    is_site: bool
 
-    @property
-    def tokens(self) -> list[str]:
-        return sorted(set(re.findall("[a-z0-9]+", self.name.lower())))
+def sites(verdict: str, *names: str) -> list[tuple[str, str, bool]]:
+    """Rules for hosts and their subdomains, from a path on: ``example.com/en/``."""
+    return [(verdict, f"||{name}", False) for name in names]
 
 
-def site_rule(verdict: str, site: str) -> Rule:
-    """A rule for a host and its subdomains, from a path on: ``example.com/en/``. Longer ones weigh more."""
-    return Rule(verdict, site, rf"^([^/]*\.)?{re.escape(site)}", 1000 + len(site), True)
+def default_rules(verdict: str = "block") -> list[tuple[str, str, bool]]:
+    return [(verdict, pattern, True) for pattern in BLOCKED]
 
 
-def word_rule(verdict: str, word: str) -> Rule:
-    """A rule for urls with a whole word in host or path. Site rules outweigh it."""
-    return Rule(verdict, word, rf"(?i)(^|[^a-z0-9]){re.escape(word)}([^a-z0-9]|$)", min(len(word), 999), False)
+def as_regex(pattern: Column, any_case: Column) -> Column:
+    """The regular expression for a pattern."""
+    literal = F.regexp_replace(F.regexp_replace(pattern, r"^\|\|", ""), r"([\\.+?$(){}\[\]|])", r"\\$1")
+    literal = F.replace(F.replace(literal, F.lit("*"), F.lit(".*")), F.lit("^"), F.lit(r"(?:^|\z|[^A-Za-z0-9])"))
+    start = F.when(F.startswith(pattern, F.lit("||")), r"^(?:[^/]*\.)?").otherwise("")
+    return F.concat(F.when(any_case, "(?is)").otherwise("(?s)"), start, literal)
 
 
-DEFAULT_RULES = tuple(word_rule("block", word) for word in BLOCKED_WORDS)
+def words_of_pattern(pattern: Column) -> Column:
+    """The words that every url has which the pattern fits: those with a literal sign on both sides."""
+    return F.regexp_extract_all(F.lower(pattern), F.lit("(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])"), F.lit(0))
 
 
 def host(url: Column) -> Column:
@@ -58,28 +61,27 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES, url_col: str = "url") -> DataFrame:
-    """``pages`` with the columns ``host``, ``path``, ``rule`` (the site rule that decided, else null) and ``verdict``.
+def filter_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
+    """``pages`` with the columns ``host``, ``path``, ``rule`` (the site rule that decided, without its ``||``, else null) and ``verdict``.
 
-    Urls that no rule matches are allowed; so are null ones and those without ``://``. Every row of ``pages`` stays,
-    repeated ones too. A rule needs a letter or digit, or it is refused.
+    ``rules`` has the columns verdict, pattern and any_case (whether letters match in either case). Rules for sites outweigh others, then the longest pattern decides, then ``block``. Urls that no rule fits are
+    allowed; so are null ones and those without ``://``. Every row of ``pages`` stays, repeated ones too. A pattern without a
+    whole word is tried on every url. Null and empty patterns fit nothing.
     """
-    if bad := [rule.name for rule in rules if not rule.tokens]:
-        raise ValueError(f"rules without a word: {bad}")
     target = F.concat(host(F.col(url_col)), path(F.col(url_col)))
+    words = F.filter(F.split(F.lower("target"), "[^a-z0-9]+"), lambda word: word != "")
     urls = pages.select(target.alias("target")).distinct().where("target <> ''") \
-        .select("target", F.explode(F.array_distinct(F.split(F.lower("target"), "[^a-z0-9]+"))).alias("token"))
-    if not rules:
-        rules = (Rule("allow", "none", "$^", 0, False),)
-    listed = pages.sparkSession.range(1).select(F.inline(F.array(*(
-        F.struct(*(F.lit(v).alias(k) for k, v in vars(rule).items()), F.array(*map(F.lit, rule.tokens)).alias("tokens")) for rule in rules))))
-    of_rule = listed.select("*", F.explode("tokens").alias("token")).drop("tokens")
-    # The list of rules is part of the program, so it and the counts of its words are small.
-    counts = urls.join(F.broadcast(of_rule.select("token").distinct()), "token").groupBy("token").count()
-    index = of_rule.join(F.broadcast(counts), "token", "left").groupBy("name", "verdict", "regex", "weight", "is_site") \
+        .select("target", F.explode(F.array_union(words, F.array(F.lit("")))).alias("token"))
+    sent = F.broadcast if rules.limit(SENT + 1).count() <= SENT else lambda df: df
+    pattern = F.col("pattern")
+    known = rules.where("pattern <> ''").select(
+        "verdict", pattern, as_regex(pattern, F.coalesce("any_case", F.lit(False))).alias("regex"), F.startswith(pattern, F.lit("||")).alias("is_site"),
+        F.explode(F.when(F.size(words_of_pattern(pattern)) > 0, words_of_pattern(pattern)).otherwise(F.array(F.lit("")))).alias("token"))
+    counts = urls.join(sent(known.select("token").distinct()), "token").groupBy("token").count()
+    index = known.join(sent(counts), "token", "left").groupBy("verdict", "pattern", "regex", "is_site") \
         .agg(F.min_by("token", F.struct(F.coalesce("count", F.lit(0)), "token")).alias("token"))
-    matches = urls.join(F.broadcast(index), "token").where(F.rlike("target", F.col("regex"))).groupBy("target") \
-        .agg(F.max(F.struct("weight", F.col("verdict").alias("found"), F.when(F.col("is_site"), F.col("name")).alias("site"))).alias("_best"))
+    best = F.max(F.struct("is_site", F.length("pattern").alias("length"), F.col("verdict").alias("found"), F.when(F.col("is_site"), F.substring("pattern", 3, 1 << 30)).alias("site")))
+    matches = urls.join(sent(index), "token").where(F.rlike("target", F.col("regex"))).groupBy("target").agg(best.alias("_best"))
     return pages.withColumns({"host": host(F.col(url_col)), "path": path(F.col(url_col))}) \
         .join(matches.withColumnRenamed("target", "_target"), F.concat("host", "path") == F.col("_target"), "left") \
         .withColumns({"rule": F.col("_best.site"), "verdict": F.coalesce("_best.found", F.lit("allow"))}).drop("_target", "_best")

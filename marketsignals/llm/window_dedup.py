@@ -28,8 +28,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str =
     return cut_repeats(docs, Repeats("word", window, max(1, window // 3), keep_first=False), id_col, text_col)
 
 
-def cleaned(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The same documents, their ``text`` without repeated passages and ``n_chars`` to match."""
+def cleaned(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The same rows and columns, the texts without repeated passages and ``n_chars``, if there is such a column, to match."""
+    packed = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kept = F.when(F.col("text").isNotNull(), F.col("cut.kept").cast("string"))
-    return drop_repeated_passages(docs, window).select(
-        *(kept.alias(c) if c == "text" else F.length(kept).cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))
+    new = {text_col: kept, "n_chars": F.length(kept).cast("long")}
+    return drop_repeated_passages(packed, window).select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -7,27 +7,42 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from marketsignals.llm import url_filter
 from marketsignals.llm.chat_trees import branches, format_branches, read_learned, read_turns
 from marketsignals.llm.sharding import schedule, shard_documents
-from marketsignals.llm.url_filter import filter_urls, site_rule, word_rule
+from marketsignals.llm.url_filter import filter_urls, listed, sites
 from pyspark.sql import functions as F
 from tests.llm.rows import SCHEMA, documents
 
 
+def plain_regex(pattern: str, any_case: bool) -> str:
+    literal = "".join({"*": ".*", "^": r"(?:^|\Z|[^A-Za-z0-9])"}.get(sign, re.escape(sign)) for sign in pattern.removeprefix("||"))
+    return ("(?is)" if any_case else "(?s)") + (r"^(?:[^/]*\.)?" if pattern.startswith("||") else "") + literal
+
+
 def test_urls_against_all_rules(spark):
-    rules = [site_rule("allow", "com/"), site_rule("block", "shop.com/en/"), site_rule("allow", "www.shop.com/en/"), word_rule("block", "casino"), word_rule("allow", "casino-news")]
+    rules = sites("allow", "com/", "www.shop.com/en/") + sites("block", "shop.com/en/") + [
+        ("block", "^casino^", True), ("allow", "^casino-news^", True), ("block", "^buy-*-online^", True), ("block", "(x)+[y]", False), ("block", "gam*ing", True), ("allow", "", True), ("block", None, None)]
     urls = ["http://Shop.com/en/a?x#y", "https://www.shop.com/en/", "https://a.www.shop.com/en/b", "https://myshop.com/en/", "https://shop.com", "http://casino.org/x", "http://casino-news.org",
-            "http://x.org/?casino", "http://x.org/Casino/", "http://casinos.org", None, "", "no scheme.com/", "x://a.com/y://shop.com/en/", "http://shop.com/EN/", "http://shop.com/en/a?x#y"] * 2
-    found = filter_urls(spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, token string"), tuple(rules)).collect()
+            "http://x.org/?casino", "http://x.org/Casino/", "http://casinos.org", None, "", "no scheme.com/", "x://a.com/y://shop.com/en/", "http://shop.com/EN/", "http://shop.com/en/a?x#y",
+            "http://x.org/buy-cheap-things-online", "http://x.org/buy-online", "http://x.org/(x)+[y]", "http://x.org/xxy", "http://x.org/gambling-king", "http://x.org/GAMING"] * 2
+    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, token string")
+    found = filter_urls(pages, listed(spark, rules)).collect()
     assert len(found) == len(urls)
     for row in found:
         parts = re.search(r"://([^/?#]*)([^?#]*)", row.url or "")
         host, path = (re.sub("[A-Z]", lambda m: m[0].lower(), parts[1]), parts[2]) if parts else ("", "")
-        fit = [rule for rule in rules if re.search(rule.regex, host + path)] if parts else []
-        best = max(fit, key=lambda rule: rule.weight, default=None)
-        assert (row.host, row.path, row.verdict, row.rule) == (host, path, best.verdict if best else "allow", best.name if best and best.is_site else None), row.url
-    with pytest.raises(ValueError):
-        filter_urls(spark.createDataFrame([(1, "")], "page_id long, url string"), (site_rule("block", "/"),))
+        fit = [rule for rule in rules if rule[1] and re.search(plain_regex(*rule[1:]), host + path)] if parts else []
+        best = max(fit, key=lambda rule: (rule[1].startswith("||"), len(rule[1]), rule[0]), default=("allow", ""))
+        assert (row.host, row.path, row.verdict, row.rule) == (host, path, best[0], best[1][2:] if best[1].startswith("||") else None), row.url
+    assert {row.verdict for row in filter_urls(pages, listed(spark, [])).collect()} == {"allow"}
+
+
+def test_many_rules_come_from_a_table(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "SENT", 10)
+    rules = spark.range(3000).selectExpr("if(id % 2 = 0, 'block', 'allow') as verdict", "concat('||site', id, '.org/') as pattern", "false as any_case")
+    pages = spark.range(100).selectExpr("id as page_id", "concat('http://www.site', id, '.org/page') as url")
+    assert all((row.verdict, row.rule) == (("block", "allow")[row.page_id % 2], f"site{row.page_id}.org/") for row in filter_urls(pages, rules).collect())
 
 
 def test_schedule_has_the_loads_of_a_plain_heap():

@@ -53,6 +53,7 @@ def test_bad_lines_go_and_documents_that_lose_too_much(spark):
     assert line_fault("Home | News | Sport | About") == "navigation"
     assert line_fault("BUY!! NOW!! CHEAP!!") == "punctuation"
     assert line_fault("Example Ltd. All rights reserved.") == "boilerplate"
+    assert [line_fault(line) for line in ("Alle Rechte vorbehalten.", "Lire la suite", "Política de privacidad y más")] == ["boilerplate"] * 3
     good = "The slow river carries old stones past quiet farms, and birds follow it north."
     assert line_fault(good) is None
     rows = [(1, f"Home | News | About\n{good}"), (2, f"{'Home | News | About | ' * 9}\n{good}"), (3, None), (4, "")]
@@ -116,7 +117,7 @@ def test_exact_and_edited_passages_are_found(spark):
     assert {doc_id: row.item_id for doc_id, row in found.items()} == {900: 1, 901: 1, None: 1}
     assert (found[900].score, found[900].first_word, found[900].end_word) == (1.0, 2, 32)
     assert found[901].score * 2 * len(item) == smith_waterman(words_of(" ".join(item)).tolist(), words_of(" ".join(edited)).tolist())
-    assert without_leaks(docs, items).count() == len(rows) - 2
+    assert without_leaks(docs, items).count() == len(rows) - 3
     assert find_leaks(docs, items.limit(0)).count() == find_leaks(docs.limit(0), items).count() == 0
 
 
