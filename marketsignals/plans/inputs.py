@@ -11,6 +11,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketsignals.functions.columns import nan_to_null
 from marketsignals.operators import predictions as pred
@@ -27,15 +28,20 @@ DEFAULT_RUN_DATE = dt.date(2026, 1, 1)
 
 
 class Inputs:
-    """Lazy access to one data folder for a given run date."""
+    """Lazy access to one data folder for a given run date.
+
+    With ``landed_before``, a UTC time, bars and news that landed later are left out, so that
+    derived tables look as they did then. The quote panel has no landing time.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_RUN_DATE,
-                 days: int = bars_src.HISTORY_DAYS):
+                 days: int = bars_src.HISTORY_DAYS, landed_before: dt.datetime | None = None):
         ensure_utc(spark)
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.as_of = as_of
         self.days = days
+        self.landed_before = landed_before
         self.bounds = bars_src.window_bounds(as_of, days)
 
     def path(self, name: str) -> str:
@@ -46,14 +52,19 @@ class Inputs:
         return landed_version(self.spark, [self.path(name) for name in ("bars", "quote_panel", "news_responses")])
 
     # -- landed tables -----------------------------------------------------
+    def _landed(self, rows: DataFrame, at: str) -> DataFrame:
+        if self.landed_before is None:
+            return rows
+        return rows.where(F.col(at) < F.lit(f"{self.landed_before:%Y-%m-%d %H:%M:%S.%f}").cast("timestamp"))
+
     def bars(self) -> DataFrame:
-        return bars_src.read_bars(self.spark, self.path("bars"))
+        return self._landed(bars_src.read_bars(self.spark, self.path("bars")), "landed_at")
 
     def panel(self) -> DataFrame:
         return quotes_src.read_quote_panel(self.spark, self.path("quote_panel"))
 
     def responses(self) -> DataFrame:
-        return news_src.read_responses(self.spark, self.path("news_responses"))
+        return self._landed(news_src.read_responses(self.spark, self.path("news_responses")), "fetched_at")
 
     def log(self) -> DataFrame:
         """The landed prediction log; NaN counts as missing."""

@@ -1,4 +1,5 @@
-"""What was known when: prices behind logged signals, context quotes by age, and feeds that fell silent."""
+"""What was known when: prices behind logged signals, context quotes by age, features changed by
+late data, and feeds that fell silent."""
 
 from __future__ import annotations
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from marketsignals.functions.columns import flag, nan_to_null
 from marketsignals.operators.asof import asof_join, known_by_day
 from marketsignals.operators.joins import join_daily
+from marketsignals.plans.features import FEATURE_COLUMNS
 from marketsignals.plans.inputs import DEFAULT_RUN_DATE, Inputs
 from marketsignals.sources import news as news_src
 from marketsignals.sources import quotes as quotes_src
@@ -19,6 +21,10 @@ KEY = ["symbol", "date"]
 MAX_AGE = 5
 #: Calendar days after which a feed is late. Signals are five trading days old when they are logged.
 LATE_AFTER = {"bar": 5, "article": 7, "prediction": 12}
+#: A past run whose features are compared with today's.
+PAST_RUN_DATE = dt.date(2025, 7, 1)
+#: Relative difference, absolute below 1, up to which two values count as equal.
+SAME_WITHIN = 1e-9
 
 
 # -- builders over DataFrames ------------------------------------------------
@@ -72,6 +78,25 @@ def late_feeds(bars: DataFrame, prices: DataFrame, parsed: DataFrame, log: DataF
     return late.where(" + ".join(f"{feed}_late" for feed in late_after) + " > 0")
 
 
+def restated_values(then: DataFrame, now: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per symbol, date and column whose value differs between two feature tables.
+
+    A row that only one table has counts as null throughout in the other. Each table has one row per symbol and date.
+    """
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select(*KEY, F.lit(1).alias(f"in_{name}"), F.array(*[F.col(c).cast("double") for c in columns]).alias(f"values_{name}"))
+
+    both = side(then, "then").join(side(now, "now"), KEY, "full")
+    values = F.array(*[F.struct(
+        F.lit(column).alias("feature"), F.get("values_then", F.lit(i)).alias("value_then"), F.get("values_now", F.lit(i)).alias("value_now"))
+        for i, column in enumerate(columns)])
+    a, b = F.col("value_then"), F.col("value_now")
+    far = F.abs(a - b) > SAME_WITHIN * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+    present = [F.coalesce(name, F.lit(0)).alias(name) for name in ("in_then", "in_now")]
+    return both.select(*KEY, *present, F.inline(values)).where(~a.eqNullSafe(b) & F.coalesce(far, F.lit(True))) \
+        .select(*KEY, "feature", "value_then", "value_now", "in_then", "in_now")
+
+
 # -- jobs ----------------------------------------------------------------------
 
 def prices_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +115,9 @@ def stale_instruments(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
     """Instruments with a late feed, to catch broken ones before the report."""
     inp = Inputs(spark, data_dir, as_of)
     return late_feeds(inp.bars(), inp.prices(), news_src.parse_responses(inp.responses(), keep=("symbol",)), inp.log(), as_of)
+
+
+def feature_restatement(spark: SparkSession, data_dir: str, as_of: dt.date = PAST_RUN_DATE) -> DataFrame:
+    """Features of a past run that late or corrected data has changed since."""
+    seen = Inputs(spark, data_dir, as_of, landed_before=dt.datetime.combine(as_of, dt.time()))
+    return restated_values(seen.features(), Inputs(spark, data_dir, as_of).features(), [c for c in FEATURE_COLUMNS if c != "date"])

@@ -40,11 +40,15 @@ def live_ledger_of(log: DataFrame, features: DataFrame, rate: float = led.COST_R
     return led.account(outcomes(log, features), rate).select(*LIVE_COLUMNS)
 
 
+def backtest_inputs(log: DataFrame, features: DataFrame) -> DataFrame:
+    """Logged probabilities with what sizing and accounting need from their feature row."""
+    return log.select(*KEY, "prob_up_5d").join(
+        features.select(*KEY, "target_ret_1d", "vol_20", *sig.REGIME_INPUTS), KEY, "inner")
+
+
 def backtest_rows(log: DataFrame, features: DataFrame, rate: float = led.COST_RATE) -> DataFrame:
     """The validation ledger together with the regime inputs of each row."""
-    probs = log.select(*KEY, "prob_up_5d")
-    rows = probs.join(features.select(*KEY, "target_ret_1d", "vol_20", *sig.REGIME_INPUTS), KEY, "inner")
-    sized = sig.sized(rows)
+    sized = sig.sized(backtest_inputs(log, features))
     return led.account(sized, rate).withColumnRenamed("prob_up_5d", "prob_up")
 
 

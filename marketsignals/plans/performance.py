@@ -1,11 +1,12 @@
 """Where the strategy's results come from: by regime, over time, by part of the
-position, over the whole book, by conviction, and by model input."""
+position, over the whole book, by conviction, by model input, and by sizing constants."""
 
 from __future__ import annotations
 
+import itertools
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketsignals.functions import sizing as sz
@@ -23,28 +24,57 @@ from marketsignals.session import checkpoint_dir
 KEY = ["symbol", "date"]
 REGIMES = ["regime_high_vol", "regime_dxy_weak", "regime_fed_easing"]
 TRAILING_ROWS = 63
+#: Constants around the production values, to see how much hangs on them.
+MIN_EDGES = (0.01, 0.03, 0.05)
+TARGET_VOLS = (0.05, 0.10, 0.15)
+COST_RATES = (0.0005, 0.001)
 
 
 # -- builders over DataFrames ------------------------------------------------
 
-def regime_performance_of(ledger: DataFrame) -> DataFrame:
-    """Backtest statistics per symbol, regime and whether it was active; null
-    where P&L never varies. Needs the three regime flags beside the ledger."""
-    rows = ledger.select(*KEY, "net_pnl", F.inline(F.array(*[
-        F.struct(F.lit(r).alias("regime"), F.col(r).cast("int").alias("active")) for r in REGIMES])))
-    group = ["symbol", "regime", "active"]
+def _backtest_stats(rows: DataFrame, group: list[str], *extra: Column) -> DataFrame:
+    """Rows, annualised return, Sharpe ratio and maximum drawdown of ``net_pnl`` per group,
+    after the ``extra`` aggregates; the last three are null where P&L never varies."""
     so_far = Window.partitionBy(*group).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     x = F.col("net_pnl")
     equity = rows.withColumn("_e", F.exp(F.sum(F.coalesce(x, F.lit(0.0))).over(so_far)))
     peak = F.max("_e").over(so_far)
     stats = equity.withColumn("_dd", (F.col("_e") - peak) / peak).groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("_s"), F.avg(x).alias("_m"), F.stddev_pop(x).alias("_sd"),
+        F.count(F.lit(1)).alias("n"), *extra, F.sum(x).alias("_s"), F.avg(x).alias("_m"), F.stddev_pop(x).alias("_sd"),
         (F.min(x) != F.max(x)).alias("_varies"), F.min("_dd").alias("_dd"))
     varies = F.col("_varies")
-    return stats.select(*group, "n",
-                        F.when(varies, F.exp(F.col("_s") * TRADING_DAYS / F.col("n")) - 1).alias("ann_return"),
-                        F.when(varies, F.try_divide("_m", "_sd") * math.sqrt(TRADING_DAYS)).alias("sharpe"),
-                        F.when(varies, F.col("_dd")).alias("max_drawdown"))
+    return stats.withColumns({
+        "ann_return": F.when(varies, F.exp(F.col("_s") * TRADING_DAYS / F.col("n")) - 1),
+        "sharpe": F.when(varies, F.try_divide("_m", "_sd") * math.sqrt(TRADING_DAYS)),
+        "max_drawdown": F.when(varies, F.col("_dd"))}).drop("_s", "_m", "_sd", "_varies", "_dd")
+
+
+def regime_performance_of(ledger: DataFrame) -> DataFrame:
+    """Backtest statistics per symbol, regime and whether it was active; null
+    where P&L never varies. Needs the three regime flags beside the ledger."""
+    rows = ledger.select(*KEY, "net_pnl", F.inline(F.array(*[
+        F.struct(F.lit(r).alias("regime"), F.col(r).cast("int").alias("active")) for r in REGIMES])))
+    return _backtest_stats(rows, ["symbol", "regime", "active"])
+
+
+def sweep_of(rows: DataFrame, min_edges=MIN_EDGES, target_vols=TARGET_VOLS, cost_rates=COST_RATES) -> DataFrame:
+    """Backtest statistics per symbol for every combination of three sizing constants.
+
+    ``rows`` are those of :func:`~marketsignals.plans.ledgers.backtest_inputs`. They are shuffled once, by symbol, before
+    they are repeated for each setting: every later window and grouping keeps that partitioning.
+    """
+    rules = [sz.SizingRule(min_edge=edge, target_vol=vol) for edge, vol in itertools.product(min_edges, target_vols)]
+    positions = F.array(*[F.struct(
+        F.lit(rule.min_edge).alias("min_edge"), F.lit(rule.target_vol).alias("target_vol"),
+        sz.position(sz.edge_signal("prob_up_5d", rule), sz.vol_target_scale("vol_20", rule), F.col("_tilt")).alias("position")) for rule in rules])
+    sized = rows.repartition("symbol").withColumn("_tilt", sz.regime_tilt("prob_up_5d", *sig.REGIME_INPUTS)) \
+        .select(*KEY, "target_ret_1d", F.inline(positions))
+    setting = ["symbol", "min_edge", "target_vol"]
+    before = F.lag("position", 1, 0.0).over(Window.partitionBy(*setting).orderBy("date"))
+    traded = sized.withColumn("turnover", F.abs(F.col("position") - before))
+    net = led.daily_pnl(traded.withColumn("cost_rate", F.explode(F.array(*map(F.lit, cost_rates))))
+                        .withColumn("trading_cost", F.col("cost_rate") * F.col("turnover")))
+    return _backtest_stats(net, [*setting, "cost_rate"], F.avg("turnover").alias("turnover_mean"))
 
 
 def rolling_sharpe_of(ledger: DataFrame, rows: int = TRAILING_ROWS) -> DataFrame:
@@ -161,3 +191,9 @@ def sharpe_interval(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
     # Two passes over one small row per logged day; the feature plan beneath runs once.
     ledger = jobs.validation_ledger_of(inp.latest_log(), inp.features()).select(*KEY, "net_pnl").checkpoint()
     return bootstrap.sharpe_interval(ledger, validation_stats(ledger), seed)
+
+
+def sizing_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest under many sizing and cost settings, to see whether its result hangs on the chosen constants."""
+    inp = Inputs(spark, data_dir)
+    return sweep_of(jobs.backtest_inputs(inp.latest_log(), inp.features()))

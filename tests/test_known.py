@@ -13,6 +13,7 @@ from marketsignals.operators import bootstrap, episodes
 from marketsignals.operators import sentiment as sent
 from marketsignals.operators.asof import asof_join
 from marketsignals.plans import known
+from marketsignals.plans.inputs import Inputs
 from marketsignals.sources.news import parse_responses
 
 DAY = dt.date(2024, 3, 1)  # a Friday
@@ -56,6 +57,27 @@ def test_a_sunday_quote_fills_monday_and_old_quotes_are_not_used(spark):
         ("a", day(6), 11.0, 4, None, None, None, None), ("a", day(8), None, None, None, None, None, None)]
 
 
+def test_restated_values(spark):
+    schema = "symbol string, date date, x double, n int"
+    then = spark.createDataFrame([("a", day(0), 1.0, 1), ("a", day(1), 1e6, 2), ("a", day(2), None, 3), ("b", day(0), 5.0, None)], schema)
+    now = spark.createDataFrame([("a", day(0), 1.0 + 1e-10, 1), ("a", day(1), 1e6 + 0.01, 2), ("a", day(2), 0.0, 4), ("c", day(0), math.nan, 0)], schema)
+    assert sorted(map(tuple, known.restated_values(then, now, ["x", "n"]).where("not isnan(value_now) or value_now is null").collect())) == [
+        ("a", day(1), "x", 1e6, 1e6 + 0.01, 1, 1), ("a", day(2), "n", 3.0, 4.0, 1, 1), ("a", day(2), "x", None, 0.0, 1, 1),
+        ("b", day(0), "x", 5.0, None, 1, 0), ("c", day(0), "n", None, 0.0, 0, 1)]
+    assert known.restated_values(now, now, ["x", "n"]).isEmpty()
+
+
+def test_inputs_as_they_had_landed(spark, tmp_path):
+    bars = [("a", at(0), 10.0, at(2)), ("a", at(0), 11.0, at(9)), ("a", at(1), 12.0, at(5))]
+    news = [(1, at(4), "{}"), (2, at(5), "{}")]
+    spark.createDataFrame(bars, "symbol string, bar_date timestamp, close double, landed_at timestamp").write.parquet(f"{tmp_path}/bars.parquet")
+    spark.createDataFrame(news, "response_id long, fetched_at timestamp, body string").write.parquet(f"{tmp_path}/news_responses.parquet")
+    seen = Inputs(spark, str(tmp_path), landed_before=at(5))
+    assert [row.close for row in seen.bars().collect()] == [10.0]
+    assert [row.response_id for row in seen.responses().collect()] == [1]
+    assert Inputs(spark, str(tmp_path)).bars().count() == 3
+
+
 def test_late_feeds(spark):
     as_of = dt.date(2026, 1, 1)
     # response bodies below are invented for the test

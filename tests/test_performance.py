@@ -6,7 +6,10 @@ from statistics import mean, pstdev
 
 import pytest
 
+from marketsignals.operators.ledger import account
+from marketsignals.operators.metrics import validation_stats
 from marketsignals.plans import performance as perf
+from marketsignals.plans.signals import sized
 
 DAY = dt.date(2024, 1, 1)
 
@@ -66,3 +69,27 @@ def test_equal_values_share_their_rank(spark):
     found = {row.feature: row for row in perf.rank_correlation_of(spark.createDataFrame(rows, "symbol string, x double, y double, target_ret_5d double"), ["x", "y"]).collect()}
     assert (found["x"].n, found["x"].rank_corr) == (4, pytest.approx(0.948683, abs=1e-6))
     assert (found["y"].n, found["y"].rank_corr) == (5, None)
+
+
+def test_sweep_repeats_the_backtest_with_other_constants(spark):
+    probs = [0.52, 0.6, 0.46, None, 0.71, 0.3, 0.535, 0.5]
+    returns = [0.01, -0.02, 0.03, 0.01, None, 0.02, 0.004, -0.01]
+    rows = [(s, day, prob, ret, vol, i % 2, 0, 1, 0.01, -0.01) for s, vol in (("a", 0.12), ("b", 0.4)) for i, (day, prob, ret) in enumerate(zip(days(8), probs, returns))]
+    rows.append(("idle", DAY, 0.5, 0.01, 0.2, 0, 0, 0, 0.0, 0.0))
+    inputs = spark.createDataFrame(rows, "symbol string, date date, prob_up_5d double, target_ret_1d double, vol_20 double, regime_high_vol int, "
+                                   "regime_dxy_weak int, regime_fed_easing int, dxy_ret_5d double, tnx_chg_1d double").repartition(3)
+    found = {tuple(row[:4]): row for row in perf.sweep_of(inputs).collect()}
+    assert len(found) == 3 * 18
+    production = validation_stats(account(sized(inputs))).collect()
+    assert {row.symbol for row in production} == {"a", "b"}
+    for row in production:
+        same = found[row.symbol, 0.03, 0.10, 0.0005]
+        assert (same.n, same.ann_return, same.sharpe, same.max_drawdown) == pytest.approx(row[1:])
+    for (symbol, edge, vol, rate), row in found.items():
+        cheap = found[symbol, edge, vol, 0.0005]
+        assert row.turnover_mean == cheap.turnover_mean
+        assert symbol == "idle" or row.ann_return <= cheap.ann_return
+    assert found["idle", 0.01, 0.05, 0.001][4:] == (1, 0.0, None, None, None)
+    # By hand: 0.52 leaves only the narrowest dead zone. Its signal is 0.1, its scale 0.1 / 0.12, its tilt 1.1 * 0.9 as yields fall and the dollar rises.
+    first = perf.sweep_of(inputs.where("symbol = 'a'").orderBy("date").limit(1)).where("target_vol = 0.1 and cost_rate = 0.001")
+    assert [row.turnover_mean for row in first.orderBy("min_edge").collect()] == pytest.approx([0.1 * 0.1 / 0.12 * 1.1 * 0.9, 0.0, 0.0])
