@@ -13,8 +13,8 @@ from marketsignals.llm import byte_bpe, line_crf
 from marketsignals.llm.decontaminate import without_leaks
 from marketsignals.llm.jobs import read, train_on_labels
 from marketsignals.llm.simhash import one_of_each
-from marketsignals.llm.storage import settled
 from marketsignals.llm.window_dedup import cleaned
+from marketsignals.session import settled
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

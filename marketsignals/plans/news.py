@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from marketsignals.operators import episodes
+from marketsignals.operators import episodes, stories
 from marketsignals.operators import sentiment as sent
 from marketsignals.plans.inputs import Inputs
 from marketsignals.sources import news as news_src
@@ -124,3 +124,13 @@ def news_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and mean score by source, topic and month with every subtotal."""
     return sent.sentiment_cube(Inputs(spark, data_dir).unique_scores())
+
+
+def story_sentiment(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Daily sentiment in which a story counts once, however many outlets carry reworded copies of it.
+
+    The articles of each story are written to the table ``stories``.
+    """
+    root = out_root or store_root(spark, data_dir, "news")
+    members = table(spark, root, "stories").write(stories.with_story(Inputs(spark, data_dir).unique_articles()))
+    return stories.daily_story_sentiment(members)
