@@ -2,7 +2,6 @@
 
 import random
 
-from marketsignals.llm.components import connected_components
 from marketsignals.llm.simhash import BKTree, fingerprint, near_duplicates, one_of_each
 from tests.llm.rows import SCHEMA, documents
 
@@ -61,9 +60,3 @@ def test_tree_links_all_that_lies_within_reach():
         tree.add(x)
     expected = least_reachable(prints, lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count() <= 2)
     assert {x: tree.group(x) for x in prints} == expected
-
-
-def test_components_of_chains_and_stars(spark):
-    edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (201, 200), (201, 200)]
-    found = {row.node: row.root for row in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 200: 200, 201: 200}

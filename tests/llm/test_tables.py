@@ -87,8 +87,20 @@ def test_all_paths_of_a_tree(spark):
             node, height = parent[tree, node], height + 1
         if height < 70:
             expected |= set(path)
-    found = branches(spark.createDataFrame(rows, "tree long, node long, parent long")).collect()
+    # Scores are eighths, whose sums are exact; some branches have none, many are equal.
+    score = {row[:2]: made.choice([None, None, 0.125, 0.5, 1.0]) for row in rows}
+    messages = spark.createDataFrame([(*row, score[row[:2]]) for row in rows], "tree long, node long, parent long, score double")
+    found = branches(messages).collect()
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
+    scores = {}
+    for tree, leaf, node, _ in expected:
+        scores.setdefault((tree, leaf), []).append(score[tree, node])
+    chosen = set()
+    for tree in {tree for tree, _ in scores}:
+        known = {leaf: [x for x in some if x is not None] for (of, leaf), some in scores.items() if of == tree}
+        ranked = sorted(known, key=lambda leaf: (-sum(known[leaf]) / len(known[leaf]) if known[leaf] else 1.0, leaf))
+        chosen |= {(tree, leaf) for leaf in ranked[:2]}
+    assert set(map(tuple, branches(messages, 2).collect())) == {row for row in expected if row[:2] in chosen}
 
 
 def test_chosen_branches_read_back_as_written(spark):
