@@ -40,12 +40,12 @@ class PredictionLogStream:
 
 
 def run_prediction_log_stream(spark: SparkSession, folder: str, regime_inputs: DataFrame,
-                              root: str, file_glob: str = "*.parquet",
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume every available log file in ``folder`` (those matching
-    ``file_glob``) and return the folded log."""
+                              root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume every available log file in ``folder`` and return the folded log.
+
+    ``folder`` may be a pattern that matches files, folders of files or both."""
     state = PredictionLogStream(spark, root, regime_inputs)
-    reader = spark.readStream.schema(pred.LOG_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(pred.LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.parquet(folder).writeStream.foreachBatch(state.process)
@@ -68,4 +68,4 @@ def stream_prediction_log(spark: SparkSession, data_dir: str, out_root: str | No
     current = regimes.read(tag=landed)
     if current is None:
         current = regimes.write(inp.all_feature_rows().select(*KEY, *sig.REGIME_INPUTS), tag=landed)
-    return run_prediction_log_stream(spark, inp.data_dir, current, root, file_glob="prediction_log*.parquet")
+    return run_prediction_log_stream(spark, f"{inp.data_dir}/prediction_log*.parquet", current, root)

@@ -126,12 +126,13 @@ class SentimentStream:
 
 
 def run_sentiment_stream(spark: SparkSession, folder: str, root: str,
-                         lateness_days: int = DEFAULT_LATENESS_DAYS, file_glob: str = "*.parquet",
+                         lateness_days: int = DEFAULT_LATENESS_DAYS,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume every available response file in ``folder`` (those matching
-    ``file_glob``), then repair, and return the table."""
+    """Consume every available response file in ``folder``, then repair, and return the table.
+
+    ``folder`` may be a pattern that matches files, folders of files or both."""
     state = SentimentStream(spark, root, lateness_days)
-    reader = spark.readStream.schema(news_src.RESPONSES_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(news_src.RESPONSES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.parquet(folder).writeStream.foreachBatch(state.process)
@@ -145,4 +146,4 @@ def stream_sentiment(spark: SparkSession, data_dir: str, lateness_days: int = DE
                      out_root: str | None = None) -> DataFrame:
     """The daily sentiment table maintained by the stream over the landed responses."""
     root = out_root or store_root(spark, data_dir, "stream_sentiment")
-    return run_sentiment_stream(spark, data_dir, root, lateness_days, file_glob="news_responses*.parquet")
+    return run_sentiment_stream(spark, f"{data_dir.rstrip('/')}/news_responses*.parquet", root, lateness_days)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from marketsignals.plans import news as news_jobs
 from marketsignals.plans import signals as sig_jobs
 from marketsignals.plans.inputs import Inputs
-from marketsignals.streaming.prediction_log import PredictionLogStream, run_prediction_log_stream
-from marketsignals.streaming.sentiment import SentimentStream, run_sentiment_stream
+from marketsignals.streaming.prediction_log import PredictionLogStream, run_prediction_log_stream, stream_prediction_log
+from marketsignals.streaming.sentiment import SentimentStream, run_sentiment_stream, stream_sentiment
 from tests.compare import diff_rows
 
 SENTIMENT_ORDER = ["date"]
@@ -63,6 +63,13 @@ def test_stream_sentiment_restart_loses_and_repeats_nothing(spark, sf0001, scrat
     assert diff_rows(got[want.columns.tolist()], want) == []
 
 
+def test_stream_sentiment_reads_a_table_of_several_files(spark, sf0001, scratch):
+    Inputs(spark, sf0001).responses().repartition(3).write.parquet(os.path.join(scratch, "news_responses.parquet"))
+    got = stream_sentiment(spark, scratch, out_root=os.path.join(scratch, "state")).toPandas()
+    want = _sentiment_batch(spark, sf0001)
+    assert diff_rows(got[want.columns.tolist()], want) == []
+
+
 def _log_batch(spark, data_dir):
     return (sig_jobs.size_positions(spark, data_dir)
             .select(*LOG_KEY, "prob_up_5d", "vol_20", "position").toPandas())
@@ -80,6 +87,14 @@ def test_stream_prediction_log_equals_batch_in_any_order(spark, sf0001, scratch)
     assert diff_rows(got, want) == []
 
 
+def test_stream_prediction_log_reads_a_table_of_several_files(spark, sf0001, scratch):
+    inp = Inputs(spark, sf0001)
+    for name in ("bars", "quote_panel", "news_responses", "prediction_log"):
+        spark.read.parquet(inp.path(name)).repartition(2).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    got = stream_prediction_log(spark, scratch, out_root=os.path.join(scratch, "state")).toPandas()
+    assert diff_rows(got, _log_batch(spark, sf0001)) == []
+
+
 def test_replayed_log_batch_changes_nothing(spark, sf0001, scratch):
     inp = Inputs(spark, sf0001)
     regimes = inp.all_feature_rows().select(*LOG_KEY, *sig_jobs.REGIME_INPUTS)
