@@ -39,21 +39,37 @@ def _bands(words: str) -> Column:
     return F.array(*[F.xxhash64(F.lit(band), *[least(band * ROWS + row) for row in range(ROWS)]) for band in range(BANDS)])
 
 
+def _matching(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose words are similar, given the ``words`` of each cell."""
+    for side in ("a", "b"):
+        pairs = pairs.join(words.select(F.col("cell").alias(side), F.col("words").alias(f"_{side}")), side)
+    return pairs.where(_similar("_a", "_b")).select("a", "b")
+
+
 def stories_of(cells: DataFrame) -> DataFrame:
     """(node, root) for each of ``cells(cell, words, first, last)`` that matches another; times are in microseconds.
 
     Cells of one band value are first compared with the one before in time, which links most versions of a story without
     making pairs. Then only cells outside the largest group of their band value are compared with all others there: a story with
     thousands of versions is never paired with itself.
+
+    A cell has a row for each band, so these rows go without its words. Most have no other near them in time and are dropped at once.
     """
     in_time = Window.partitionBy("band").orderBy("first", "cell")
-    banded = settled(cells.withColumn("band", F.explode(_bands("words"))).withColumn("before", F.lag(F.struct("cell", "words", "last")).over(in_time))
-                     .withColumn("before", F.when((F.col("first") - F.col("before.last") <= SPAN) & _similar("words", "before.words"), F.col("before.cell"))))
-    chained = banded.where("before is not null").select(F.col("cell").alias("a"), F.col("before").alias("b"))
+    # A cell spans up to SPAN itself: two that match begin at most twice that apart, and so do all between them.
+    near = lambda gap: F.coalesce(gap <= 2 * SPAN, F.lit(False))
+    banded = settled(cells.select("cell", "first", "last", F.explode(_bands("words")).alias("band"))
+                     .withColumns({"before": F.lag(F.struct("cell", "first", "last")).over(in_time), "next": F.lead("first").over(in_time)})
+                     .where(near(F.col("first") - F.col("before.first")) | near(F.col("next") - F.col("first"))).drop("next"))
+    words = cells.select("cell", "words")
+    neighbours = banded.where(F.col("first") - F.col("before.last") <= SPAN).select(F.col("cell").alias("a"), F.col("before.cell").alias("b"))
+    chained = settled(_matching(neighbours.distinct(), words))
     roots = connected_components(chained)
+    by_band = Window.partitionBy("band")
     grouped = settled(banded.drop("before").join(roots, F.col("cell") == F.col("node"), "left")
                       .withColumn("story", F.coalesce("root", "cell")).withColumn("span", F.floor(F.col("first") / SPAN))
-                      .withColumn("largest", F.mode("story", True).over(Window.partitionBy("band"))))
+                      .withColumns({"largest": F.mode("story", True).over(by_band), "several": F.min("story").over(by_band) < F.max("story").over(by_band)})
+                      .where("several").select("band", "span", "story", "largest", "cell", "first", "last").join(words, "cell"))
     rest = grouped.where("story <> largest").select("band", "span", *[F.col(c).alias(f"_{c}") for c in ("story", "cell", "words", "first", "last")])
     # A match lies in the same span of time or in one beside it.
     others = grouped.withColumn("span", F.explode(F.array(F.col("span") - 1, "span", F.col("span") + 1)))
@@ -71,12 +87,13 @@ def with_story(articles: DataFrame) -> DataFrame:
     span = F.floor(at / SPAN)
     words = word_hashes(F.concat_ws(" ", "title", "summary"))
     own = F.concat_ws(":", F.lit("article"), "response_id", "item_index")
-    known = settled(articles.select("response_id", "item_index", "published_at", "overall_sentiment_score", words.alias("words")).withColumn(
-        "cell", F.when(F.size("words") == 0, own).otherwise(F.concat_ws(":", span, F.md5(F.array_join("words", " ").cast("binary"))))))
-    cells = known.where(F.size("words") > 0).groupBy("cell").agg(
-        F.first("words").alias("words"), F.min(at).alias("first"), F.max(at).alias("last"))
-    return known.join(stories_of(cells), F.col("cell") == F.col("node"), "left").select(
-        "response_id", "item_index", "published_at", "overall_sentiment_score", F.coalesce("root", "cell").alias("story"))
+    named = F.when(F.size("words") == 0, own).otherwise(F.concat_ws(":", span, F.array_join("words", " ")))
+    known = settled(articles.select("response_id", "item_index", "published_at", "overall_sentiment_score", words.alias("words"))
+                    .withColumn("cell", F.unhex(F.md5(named.cast("binary")))))
+    cells = settled(known.where(F.size("words") > 0).groupBy("cell").agg(
+        F.first("words").alias("words"), F.min(at).alias("first"), F.max(at).alias("last")))
+    return known.drop("words").join(stories_of(cells), F.col("cell") == F.col("node"), "left").select(
+        "response_id", "item_index", "published_at", "overall_sentiment_score", F.hex(F.coalesce("root", "cell")).alias("story"))
 
 
 def daily_story_sentiment(articles: DataFrame) -> DataFrame:

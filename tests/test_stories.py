@@ -68,6 +68,14 @@ def test_no_wrong_links_and_few_missed(spark):
     assert all(any(keys <= whole for whole in want) for keys in groups.values())
 
 
+def test_unlike_articles_are_kept_once_and_not_for_each_band(spark, monkeypatch):
+    kept, settled = [], stories.settled
+    monkeypatch.setattr(stories, "settled", lambda df: kept.append(settled(df)) or kept[-1])
+    rows = [(i, 0, START + dt.timedelta(hours=i), " ".join(f"word{i}x{j}" for j in range(20)), "", 0.0) for i in range(60)]
+    assert len(found_groups(spark, rows)) == 60
+    assert sum(df.count() for df in kept if "words" in df.columns) <= 2 * len(rows) and all(df.count() <= len(rows) for df in kept if "words" in df.columns)
+
+
 def test_time_limit_words_and_daily_means(spark):
     hours = lambda n: START + dt.timedelta(hours=n)
     rows = [(1, 0, hours(20), "Gold rises", "after the vote", 1.0), (2, 0, hours(68), "the VOTE: after", "gold-rises", 0.0),
