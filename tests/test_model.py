@@ -45,7 +45,9 @@ def test_folds_are_stratified_and_in_time_order(spark):
 
 @pytest.fixture(scope="module")
 def feats(spark, sf0001):
-    return Inputs(spark, sf0001).features().persist()
+    rows = Inputs(spark, sf0001).features().persist()
+    yield rows
+    rows.unpersist()  # other tests look at the plan of the same table
 
 
 def test_planted_signal_gives_high_auc(spark, feats):
@@ -60,6 +62,16 @@ def test_planted_signal_gives_high_auc(spark, feats):
     assert probs.between(0.0, 1.0).all()
 
 
+@pytest.mark.parametrize("rows_per_partition", [50_000, 100])
+def test_kept_models_score_as_fitted_at_any_size(spark, feats, scratch, rows_per_partition):
+    ens = model_jobs.fit_ensemble(feats, mdl.BoostingParams(trees=2, rows_per_partition=rows_per_partition))
+    model_jobs.save_ensemble(spark, ens, scratch)
+    m = model_jobs.matrix(feats)
+    fitted, kept = (mdl.score(e, m).select("symbol", "date", "prob_up").toPandas() for e in (ens, model_jobs.load_ensemble(spark, scratch)))
+    assert len(fitted) and fitted["prob_up"].between(0, 1).all() and diff_rows(fitted, kept) == []
+    assert mdl.top_features(spark, ens.base, MODEL_INPUTS).count() == mdl.TOP_FEATURES
+
+
 def test_validation_rows_never_reach_a_fit(spark, feats):
     cutoff = model_jobs.split_rows(feats).where(F.col("split") == "valid").agg(F.min("date")).first()[0]
     flipped = feats.withColumn(
