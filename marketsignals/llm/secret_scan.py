@@ -38,6 +38,8 @@ LEARNED = "learned"
 KINDS = [*RULES, LEARNED]
 #: What the network looks at.
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_.=-]{{{LEAST},}}")
+#: A sign before a value that is long enough to be assigned.
+SIGN = re.compile(rf"""[:=](?=\x20*["']?[A-Za-z0-9+/_.=-]{{{LEAST}}})""")
 DIGIT = re.compile("[0-9]")
 
 #: Characters before and after a run that count as its surroundings.
@@ -58,25 +60,43 @@ ALPHABETS = [string.ascii_letters + string.digits, string.ascii_lowercase + stri
 RECALL = 0.95
 
 
-def rule_spans(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of the rules' findings, leftmost and without overlaps for each kind, in order of start and kind."""
+def long_runs(text: str) -> list[tuple[int, int]]:
+    return [match.span() for match in CANDIDATE.finditer(text)]
+
+
+def lines_with_values(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of the lines in which a long value follows a sign."""
+    end = 0
+    while sign := SIGN.search(text, end):
+        start = max(end, text.rfind("\n", end, sign.start()) + 1)
+        end = text.find("\n", sign.end())
+        end = len(text) if end < 0 else end
+        yield start, end
+
+
+def rule_spans(text: str, runs: list[tuple[int, int]] | None = None) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of the rules' findings, leftmost and without overlaps for each kind, in order of start and kind.
+
+    Each rule looks only where it can match: an assignment stays in its line, and the other forms lie within the ``runs`` of :func:`long_runs`."""
     found = []
+    runs = long_runs(text) if runs is None else runs
     for kind, (pattern, group, least) in RULES.items():
-        for match in pattern.finditer(text):
-            if match.end(group) - match.start(group) >= least:
-                found.append((*match.span(), kind))
+        for start, end in lines_with_values(text) if kind == "assign" else runs:
+            for match in pattern.finditer(text, start, end) if end - start >= least else ():
+                if match.end(group) - match.start(group) >= least:
+                    found.append((*match.span(), kind))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
-def candidates(text: str, taken: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
-    """Spans of runs that share no character with those ``taken``, which are in order of their start."""
+def candidates(text: str, taken: list[tuple[int, int, str]], runs: list[tuple[int, int]] | None = None) -> Iterator[tuple[int, int]]:
+    """Spans of the ``runs`` of :func:`long_runs` that share no character with those ``taken``, which are in order of their start."""
     at, reach = 0, 0
-    for match in CANDIDATE.finditer(text):
-        while at < len(taken) and taken[at][0] < match.end():
+    for start, end in long_runs(text) if runs is None else runs:
+        while at < len(taken) and taken[at][0] < end:
             reach = max(reach, taken[at][1])
             at += 1
-        if reach <= match.start():
-            yield match.span()
+        if reach <= start:
+            yield start, end
 
 
 def surroundings(text: str, start: int, end: int) -> tuple[str, str, str]:
@@ -224,9 +244,10 @@ def labelled_findings(text: Column) -> Column:
     @F.pandas_udf(FINDING)
     def of(texts):
         def one(text: str) -> list[tuple]:
-            spans = rule_spans(text)
+            runs = long_runs(text)
+            spans = rule_spans(text, runs)
             values = [m.span(g) for m, g in ((RULES[k][0].match(text, start), RULES[k][1]) for start, _, k in spans if k != "hex")]
-            found = [(surroundings(text, *piece), label) for label, some in ((True, values), (False, candidates(text, spans))) for span in some for piece in pieces(*span)]
+            found = [(surroundings(text, *piece), label) for label, some in ((True, values), (False, candidates(text, spans, runs))) for span in some for piece in pieces(*span)]
             return [{"before": b, "value": v, "after": a, "secret": label} for (b, v, a), label in found]
         return texts.map(one)
 
@@ -301,16 +322,18 @@ def find_secrets(text: Column, net: SecretNet | None) -> Column:
     def of(texts):
         import pandas as pd
         texts = texts.tolist()
-        spans = [rule_spans(text) for text in texts]
-        places, runs, size = [], [], 0
+        spans, places, runs, size = [], [], [], 0
 
         def look() -> None:
             for (i, start, end), yes in zip(places, net.finds(runs)):
                 if yes:
                     spans[i].append((start, end, LEARNED))
 
-        for i, text in enumerate(texts) if net else ():
-            for start, end in list(candidates(text, spans[i])):
+        for i, text in enumerate(texts):
+            long = long_runs(text)
+            ruled = rule_spans(text, long)
+            spans.append([*ruled])
+            for start, end in candidates(text, ruled, long) if net else ():
                 places.append((i, start, end))
                 runs.append(surroundings(text, start, end))
                 size += end - start
