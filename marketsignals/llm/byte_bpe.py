Encode each text once when its tokens are decoded too (op3_byte_bpe)

Symptom: Counting a text's tokens and decoding them takes about twice the Python time that encoding needs.
Evidence: The plan runs to_ids(text) and to_bytes(to_ids(text)) side by side in one Python step, so each text is encoded twice. Encoding takes most of the time of that step.
Fix: Decode with Spark's own functions, which look up each token's bytes in a list. The encoding is then the only Python function. An id without a token still ends the query with an error.
Effect: at 0.6 GB of input CPU 529 -> 335 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3915 -> 2621 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 108 -> 66 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 231 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -36,12 +36,17 @@ def rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
+def ranks_of(ranks: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file with their ids."""
+    lines = (line.split() for line in ranks.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 @lru_cache(maxsize=4)
 def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN):
     """The tiktoken encoding of a rank file, without special tokens; built once per process."""
     import tiktoken
-    lines = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks={base64.b64decode(a): int(b) for a, b in lines}, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks_of(ranks), special_tokens={})
 
 
 def pieces(text: str, size: int = PIECE) -> Iterator[str]:
@@ -79,10 +84,12 @@ def codec(spark, ranks: bytes) -> tuple[Callable[[Column], Column], Callable[[Co
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
 
-    @F.arrow_udf("binary")
-    def to_bytes(ids: pa.Array) -> pa.Array:
-        decode = encoding(shared.value).decode_bytes
-        # Row by row: a whole batch of ids as Python numbers takes half a gigabyte. NumPy lists them ten times as fast as Arrow.
-        return pa.array([decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in ids], pa.binary())
+    by_id = {rank: token.hex() for token, rank in ranks_of(ranks).items()}
+    tokens = F.split(F.lit(" ".join(by_id.get(i, "") for i in range(max(by_id) + 1))), " ")
+
+    def to_bytes(ids: Column) -> Column:
+        # Not in Python: Spark would put one Python function into the other, and encode each text once more to decode it.
+        found = F.transform(ids, lambda i: F.coalesce(F.get(tokens, i), F.raise_error(F.lit("no token has this id"))))
+        return F.coalesce(F.unhex(F.array_join(found, "")), F.lit(b""))
 
     return to_ids, to_bytes

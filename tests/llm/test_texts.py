@@ -32,6 +32,17 @@ def test_tokens_are_the_librarys_and_decode_to_the_text(spark, ranks):
     assert [bytes(row[0]) for row in some.select(to_bytes("ids")).collect()] == [b"", b"", byte_bpe.encoding(ranks).decode_bytes([0, 1, 0])]
 
 
+def test_texts_are_encoded_once_even_if_their_tokens_are_decoded(spark, ranks):
+    to_ids, to_bytes = byte_bpe.codec(spark, ranks)
+    rows = [(1, "twice"), (1, "twice"), (2, None), (None, ""), (3, "é\n 中")]
+    both = spark.createDataFrame(rows, "doc_id int, text string").select("text", to_ids("text").alias("ids")).select("text", F.size("ids").alias("n"), to_bytes("ids").alias("back"))
+    assert both._jdf.queryExecution().executedPlan().toString().count("to_ids(") == 1
+    assert [(bytes(row.back), row.n > 0) for row in both.collect()] == [((text or "").encode(), bool(text)) for _, text in rows]
+    for unknown in (-1, 10_000_000):
+        with pytest.raises(Exception, match="no token has this id"):
+            spark.range(1).select(to_bytes(F.array(F.lit(unknown)))).collect()
+
+
 def test_splitting_long_texts_changes_no_token(ranks):
     made, whole = random.Random(5), byte_bpe.encoding(ranks).encode_ordinary
     for _ in range(500):
